@@ -73,6 +73,14 @@ def source_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return number_rows(recs, ["file_key", "row_no"], out="ord")
 
 
+LIST_LANDING_FILES_SQL = """
+SELECT file_key, bucket, CAST(strlen(body) AS BIGINT) AS bytes, landed_at
+FROM landing_files
+WHERE strlen(body) > 0
+  AND NOT regexp_matches('/' || regexp_extract(file_key, '^[^/]*/(.*)$', 1), '/[_.]')
+"""
+
+
 def list_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Objects a file reader would pick up: non-empty and not hidden, at any depth, any suffix."""
     objs = _landing(spark, tables_dir)

@@ -154,6 +154,8 @@ def spread(objects: DataFrame) -> DataFrame:
     splits and is left alone; a small one (a single Parquet row group, say)
     would otherwise be parsed by one task.
     """
+    if objects.isStreaming:
+        return objects
     cores = objects.sparkSession.sparkContext.defaultParallelism
     if objects.rdd.getNumPartitions() < cores:
         return objects.repartition(cores)

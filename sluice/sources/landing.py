@@ -77,7 +77,7 @@ def document_records(objects: DataFrame, formats=("csv", "json", "xml"), keep=()
                    formats=tuple(formats), keep=tuple(keep))
 
 
-def typed_fields(recs: DataFrame, fields=PEOPLE_FIELDS + ("code",), keep=()) -> DataFrame:
+def typed_fields(recs: DataFrame, fields=PEOPLE_FIELDS + ("code",), keep=(), numeric=NUMERIC_FIELDS) -> DataFrame:
     """Project line-convention records onto ``fields`` with typed numbers.
 
     CSV cells holding a missing-value token are NULL. ``height_in`` and
@@ -88,7 +88,7 @@ def typed_fields(recs: DataFrame, fields=PEOPLE_FIELDS + ("code",), keep=()) ->
     for f in fields:
         v = field_value(F.col("names"), F.col("values"), f, normalize_name_col)
         v = F.when(F.col("format") == "csv", null_missing_tokens(v)).otherwise(v)
-        if f in NUMERIC_FIELDS:
+        if f in numeric:
             v = decimal_text_to_double(v)
         cols.append(v.alias(f))
     return recs.select("file_key", "row_no", *cols, *keep)
@@ -100,15 +100,25 @@ def text_fields(recs: DataFrame, fields=PEOPLE_FIELDS + ("_code",), keep=()) ->
     return recs.select("file_key", "row_no", *cols, *keep)
 
 
-def read_line_convention(objects: DataFrame, prefix: str, formats=("csv", "json", "xml"), keep=()) -> DataFrame:
-    """Typed people records of the line convention: ``file_key``, ``row_no`` and the fields plus ``code``."""
-    fields = PEOPLE_FIELDS + (("code",) if "xml" in formats else ())
+def read_line_convention(objects: DataFrame, prefix: str, formats=("csv", "json", "xml"), keep=(),
+                         fields=None, numeric=NUMERIC_FIELDS) -> DataFrame:
+    """Typed records of the line convention: ``file_key``, ``row_no`` and ``fields``.
+
+    ``fields`` defaults to the people fields plus ``code`` (when XML is read).
+    """
+    if fields is None:
+        fields = PEOPLE_FIELDS + (("code",) if "xml" in formats else ())
     recs = line_records(select_line_objects(objects, prefix), formats, keep)
-    return typed_fields(recs, fields, keep)
+    return typed_fields(recs, tuple(fields), keep, numeric)
 
 
-def read_document_convention(objects: DataFrame, prefix: str, formats=("csv", "json", "xml"), keep=()) -> DataFrame:
-    """All-text people records of the document convention: ``file_key``, ``row_no`` and the fields plus ``_code``."""
-    fields = PEOPLE_FIELDS + (("_code",) if "xml" in formats else ())
+def read_document_convention(objects: DataFrame, prefix: str, formats=("csv", "json", "xml"), keep=(),
+                             fields=None) -> DataFrame:
+    """All-text records of the document convention: ``file_key``, ``row_no`` and ``fields``.
+
+    ``fields`` defaults to the people fields plus ``_code`` (when XML is read).
+    """
+    if fields is None:
+        fields = PEOPLE_FIELDS + (("_code",) if "xml" in formats else ())
     recs = document_records(select_document_objects(objects, prefix), formats, keep)
-    return text_fields(recs, fields, keep)
+    return text_fields(recs, tuple(fields), keep)
