@@ -138,3 +138,96 @@ def scan_docs(objects, formats=("csv", "json", "xml")):
                 row[f] = _pick(pairs, f)
             out.append(row)
     return out
+
+
+def _hidden_after_bucket(key: str) -> bool:
+    return any(seg.startswith(("_", ".")) for seg in key.split("/")[1:])
+
+
+def audit(objects_with_bucket):
+    """(file_key, bucket, format, records, reason) for every object."""
+    out = []
+    for key, bucket, body in objects_with_bucket:
+        fmt = fmt_of(key)
+        if bucket == "intake-lines" and line_selected(key, body):
+            out.append((key, bucket, fmt, sum(1 for r in scan_lines([(key, body)])), None))
+            continue
+        if bucket == "intake-docs" and doc_selected(key, body):
+            out.append((key, bucket, fmt, sum(1 for r in scan_docs([(key, body)])), None))
+            continue
+        if fmt is None:
+            reason = "suffix"
+        elif _hidden_after_bucket(key):
+            reason = "hidden"
+        elif body == "":
+            reason = "empty"
+        else:
+            reason = "subfolder"
+        out.append((key, bucket, None, None, reason))
+    return out
+
+
+def header_names(objects_with_bucket):
+    """(raw_name, name, files) over headers of listed CSV objects."""
+    files = {}
+    for key, _bucket, body in objects_with_bucket:
+        if body == "" or _hidden_after_bucket(key) or not key.rsplit("/", 1)[-1].endswith(".csv"):
+            continue
+        text = body[1:] if body.startswith("﻿") else body
+        first = next(csv.reader(io.StringIO(text, newline="")), [])
+        for cell in set(first):
+            files[cell] = files.get(cell, 0) + 1
+    return [(raw, norm(raw), n) for raw, n in files.items()]
+
+
+def _json_kind(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return "other"
+    if isinstance(v, int):
+        return "int"
+    if isinstance(v, float):
+        return "num"
+    return "other"
+
+
+def schemas(objects_with_bucket):
+    """(file_key, format, column_name, data_type) for every read object."""
+    out = set()
+    for key, bucket, body in objects_with_bucket:
+        lines = bucket == "intake-lines" and line_selected(key, body)
+        docs = bucket == "intake-docs" and doc_selected(key, body)
+        if not (lines or docs):
+            continue
+        fmt = fmt_of(key)
+        if fmt == "csv":
+            text = body[1:] if body.startswith("﻿") else body
+            for cell in next(csv.reader(io.StringIO(text, newline="")), []):
+                out.add((key, "csv", cell, "string"))
+        elif fmt == "xml":
+            for pairs in _xml_rows(body, None if lines else "record", "" if lines else "_"):
+                for k, _v in pairs:
+                    out.add((key, "xml", k, "string"))
+        else:
+            if lines:
+                objs = [json.loads(ln) for ln in body.lstrip("﻿").split("\n") if ln.strip()]
+            else:
+                doc = json.loads(body.lstrip("﻿"))
+                objs = doc if isinstance(doc, list) else [doc]
+            kinds = {}
+            for o in objs:
+                for k, v in o.items():
+                    kinds.setdefault(k, []).append(_json_kind(v))
+            for k, ks in kinds.items():
+                present = [x for x in ks if x is not None]
+                if not present:
+                    t = "null"
+                elif all(x == "int" for x in present):
+                    t = "bigint"
+                elif all(x in ("int", "num") for x in present):
+                    t = "double"
+                else:
+                    t = "string"
+                out.add((key, "json", k, t))
+    return list(out)
