@@ -123,7 +123,8 @@ def normalize_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct raw CSV header cell, its normalised name and how many objects use it."""
     listed = list_landing_files(spark, tables_dir).select("file_key")
     csv = _landing(spark, tables_dir).join(listed, "file_key", "left_semi").where(file_name("file_key").endswith(".csv"))
-    cells = csv.select("file_key", F.explode(csv_header_cells(F.col("body"))).alias("raw_name"))
+    cells = csv.select("file_key", F.posexplode_outer(csv_header_cells(F.col("body"))).alias("_p", "raw_name"))
+    cells = cells.where(F.col("_p").isNotNull())
     return cells.groupBy("raw_name").agg(F.count_distinct("file_key").cast("bigint").alias("files")).select(
         "raw_name", normalize_name_col("raw_name").alias("name"), "files"
     )
@@ -132,7 +133,8 @@ def normalize_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _json_key_types(objects: DataFrame, layout: str) -> DataFrame:
     """Per JSON object and key as written: the value type over its non-null values in the file."""
     items = object_items(objects, json_layout=layout, formats=("json",))
-    values = items.select("file_key", F.explode("_items.raw").alias("_raw")).select(
+    raws = items.select("file_key", F.posexplode_outer("_items.raw").alias("_p", "_raw"))
+    values = raws.where(F.col("_p").isNotNull()).select(
         "file_key",
         F.explode(F.expr("cast(try_parse_json(_raw) as map<string,variant>)")).alias("column_name", "_v"),
     )
@@ -164,8 +166,9 @@ def discover_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = select_line_objects(objs.where(F.col("bucket") == LINE_BUCKET), LINE_PREFIX)
     docs = select_document_objects(objs.where(F.col("bucket") == DOC_BUCKET), DOC_PREFIX)
     csv_names = lines.unionByName(docs).where(file_format("file_key") == "csv").select(
-        "file_key", F.lit("csv").alias("format"), F.explode(csv_header_cells(F.col("body"))).alias("column_name")
-    )
+        "file_key", F.lit("csv").alias("format"),
+        F.posexplode_outer(csv_header_cells(F.col("body"))).alias("_p", "column_name"),
+    ).where(F.col("_p").isNotNull()).drop("_p")
     xml_names = (
         line_records(lines, formats=("xml",))
         .unionByName(document_records(docs, formats=("xml",)))

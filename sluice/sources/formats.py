@@ -222,9 +222,11 @@ def records(
     table to each record.
     """
     per_object = object_items(objects, json_layout, xml_row_tag, xml_attribute_prefix, formats, keep)
+    # An outer generator, filtered afterwards: an inner one would make Catalyst
+    # infer a size(_items) > 0 filter below the projection and parse twice.
     exploded = per_object.select(
-        "file_key", "format", *keep, "_hdr", F.posexplode("_items").alias("_pos", "_it")
-    )
+        "file_key", "format", *keep, "_hdr", F.posexplode_outer("_items").alias("_pos", "_it")
+    ).where(F.col("_pos").isNotNull())
     fmt = F.col("format")
     raw = F.col("_it.raw")
     jmap = F.from_json(raw, "map<string,string>")
