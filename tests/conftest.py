@@ -51,8 +51,3 @@ def sf01(data_root):
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="sluice-case-")
-
-
-def objects_frame(spark, items):
-    """An object table from (file_key, body) pairs."""
-    return spark.createDataFrame(items, "file_key string, body string")

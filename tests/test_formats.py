@@ -1,5 +1,5 @@
 import pytest
-from conftest import objects_frame
+from frames import objects_frame
 
 from sluice.sources.formats import records
 from sluice.sources.landing import read_document_convention, read_line_convention
