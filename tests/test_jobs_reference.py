@@ -77,3 +77,23 @@ def test_union_by_name_counts_and_text(spark, tables):
     assert u.count() == n_lines + n_docs
     lines = [r.height_in for r in u.where("file_key like 'intake-lines/%'").collect() if r.height_in is not None]
     assert all("." in h and "E" not in h for h in lines)
+
+
+def test_verify_own_load_finds_both_sinks_whole(spark, tables):
+    from sluice.plans import profiles
+
+    for _ in range(2):
+        rows = {r.sink: r for r in profiles.verify_own_load(spark, tables).collect()}
+        assert set(rows) == {"csv", "database"}
+        for r in rows.values():
+            assert r.expected_rows == r.actual_rows > 0
+            assert r.missing_rows == 0 and r.extra_rows == 0
+
+
+def test_ordered_clean_export_numbers_survivors(spark, tables):
+    from sluice.plans import profiles
+
+    rows = profiles.ordered_clean_export(spark, tables).collect()
+    assert sorted(r.ord for r in rows) == list(range(1, len(rows) + 1))
+    first = [r for r in rows if r.ord == 1][0]
+    assert first.name is not None or first.height_in is None
