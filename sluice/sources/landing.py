@@ -33,14 +33,17 @@ PEOPLE_FIELDS = ("name", "height_in", "weight_lb", "home_city", "member_code", "
 NUMERIC_FIELDS = ("height_in", "weight_lb")
 
 
+def _slash(prefix: str) -> str:
+    """The prefix as a folder (``""`` for the root of the object table)."""
+    return "" if prefix in ("", "/") else prefix.rstrip("/") + "/"
+
+
 def _under(prefix: str) -> Column:
-    p = prefix if prefix.endswith("/") else prefix + "/"
-    return F.startswith(F.col("file_key"), F.lit(p))
+    return F.startswith(F.col("file_key"), F.lit(_slash(prefix)))
 
 
 def _relative(prefix: str) -> Column:
-    p = prefix if prefix.endswith("/") else prefix + "/"
-    return F.substring(F.col("file_key"), len(p) + 1, 1 << 30)
+    return F.substring(F.col("file_key"), len(_slash(prefix)) + 1, 1 << 30)
 
 
 def select_line_objects(objects: DataFrame, prefix: str) -> DataFrame:
