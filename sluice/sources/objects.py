@@ -61,7 +61,7 @@ def read_object_directory(
 ) -> DataFrame:
     """Objects stored as files under ``root``.
 
-    Returns ``file_key`` (path relative to ``root``, ``/``-separated),
+    Returns ``file_key`` (path relative to ``root``, ``/``-separated, as named),
     ``body`` (UTF-8 text), ``bytes`` and ``landed_at`` (modification time).
     Spark's file listing already leaves out names starting with ``_`` or ``.``.
     """
@@ -75,13 +75,18 @@ def read_object_directory(
         F.substring(F.col("path"), len(qualified) + 2, 1 << 30),
     ).otherwise(F.col("path"))
     return df.select(
-        F.url_decode(rel).alias("file_key"),
+        rel.alias("file_key"),
         F.decode(F.col("content"), "UTF-8").alias("body"),
         F.col("length").alias("bytes"),
         F.col("modificationTime").alias("landed_at"),
     )
 
 
+def decode_path(uri_path: Column) -> Column:
+    """Decode a URI-encoded file path (as in ``_metadata.file_path``); a literal ``+`` stays ``+``."""
+    return F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
+
+
 def _qualified_root(spark: SparkSession, root: str) -> str:
     """Fully qualified URI of ``root`` as Spark's file listing prints it."""
     jvm = spark.sparkContext._jvm

@@ -43,3 +43,12 @@ def test_ordered_folder_reads_subfolders_and_loads(spark, scratch_dir):
     rows = run_pipeline(spark, root, "ordered", out, url)
     assert rows.count() == 7 and os.path.isfile(out)
     assert read_table(spark, url, "transformed_data").count() == 7
+
+
+def test_folder_keys_keep_spaces_plus_and_unicode(spark, scratch_dir):
+    from sluice.sources.objects import read_object_directory
+
+    root = os.path.join(scratch_dir, "land")
+    _write(root, "a b+c%d/Zoë ü.csv", "name\nx\n")
+    keys = [r.file_key for r in read_object_directory(spark, root).collect()]
+    assert keys == ["a b+c%d/Zoë ü.csv"]
