@@ -97,3 +97,19 @@ def test_ordered_clean_export_numbers_survivors(spark, tables):
     assert sorted(r.ord for r in rows) == list(range(1, len(rows) + 1))
     first = [r for r in rows if r.ord == 1][0]
     assert first.name is not None or first.height_in is None
+
+
+@pytest.mark.parametrize("parts,split", [(3, "64k"), (11, "1m")])
+def test_ordered_profile_independent_of_layout(spark, tables, parts, split):
+    before = (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        got = oracle.spark_rows(record_jobs.ordered_clean_records(spark, tables))
+        ordered = oracle.spark_rows(landing_jobs.source_order(spark, tables))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before[0])
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before[1])
+    assert got == oracle.sql_rows(oracle.duck(tables), record_jobs.ORDERED_CLEAN_RECORDS_SQL,
+                                  record_jobs.ordered_clean_records(spark, tables).columns)
+    assert ordered == oracle.spark_rows(landing_jobs.source_order(spark, tables))
