@@ -14,8 +14,6 @@ from sluice.operators.union import union_by_name
 from sluice.plans.tables import DOC_BUCKET, DOC_PREFIX, LINE_BUCKET, LINE_PREFIX, table
 from sluice.sources.formats import csv_header_cells, object_items
 from sluice.sources.landing import (
-    document_records,
-    line_records,
     read_document_convention,
     read_line_convention,
     select_document_objects,
@@ -130,50 +128,71 @@ def normalize_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _json_key_types(objects: DataFrame, layout: str) -> DataFrame:
-    """Per JSON object and key as written: the value type over its non-null values in the file."""
-    items = object_items(objects, json_layout=layout, formats=("json",))
-    raws = items.select("file_key", F.posexplode_outer("_items.raw").alias("_p", "_raw"))
-    values = raws.where(F.col("_p").isNotNull()).select(
-        "file_key",
-        F.explode(F.expr("cast(try_parse_json(_raw) as map<string,variant>)")).alias("column_name", "_v"),
-    )
-    kind = F.expr("schema_of_variant(_v)")
-    classified = values.select(
-        "file_key",
-        "column_name",
-        F.when(F.expr("is_variant_null(_v)") | F.col("_v").isNull(), F.lit(None)).otherwise(kind).alias("_k"),
+def _field_kinds(objects: DataFrame, layout: str, row_tag, attribute_prefix: str) -> DataFrame:
+    """Per object: every field name as written with the kind of one value, from one parse.
+
+    CSV gives its header cells and XML the attribute and child names of its
+    rows (kind ``text``); JSON gives each key of each object with its value's
+    kind: ``int`` for integer literals, ``num`` for other numbers, ``other``
+    for strings, booleans and nested values, NULL for JSON null.
+    """
+    items = object_items(objects, json_layout=layout, xml_row_tag=row_tag, xml_attribute_prefix=attribute_prefix)
+
+    def text_entry(n):
+        return F.struct(n.alias("column_name"), F.lit("text").alias("kind"))
+
+    csv_entries = F.transform(F.col("_hdr"), text_entry)
+    xml_entries = F.flatten(F.transform(F.col("_items"), lambda it: F.transform(it["names"], text_entry)))
+    json_entries = F.flatten(
+        F.transform(
+            F.col("_items"),
+            lambda it: F.transform(
+                F.map_entries(F.try_parse_json(it["raw"]).cast("map<string,variant>")),
+                lambda e: F.struct(e["key"].alias("column_name"), _variant_kind(e["value"]).alias("kind")),
+            ),
+        )
     )
-    integral = F.col("_k").isin("BIGINT", "INT", "SMALLINT", "TINYINT")
-    numeric = integral | F.col("_k").startswith("DECIMAL") | F.col("_k").isin("DOUBLE", "FLOAT")
-    agg = classified.groupBy("file_key", "column_name").agg(
-        F.count("_k").alias("_n"),
-        F.count(F.when(integral, 1)).alias("_ints"),
-        F.count(F.when(numeric, 1)).alias("_nums"),
+    entries = (
+        F.when(F.col("format") == "csv", csv_entries)
+        .when(F.col("format") == "xml", xml_entries)
+        .otherwise(json_entries)
     )
-    data_type = (
-        F.when(F.col("_n") == 0, F.lit("null"))
-        .when(F.col("_ints") == F.col("_n"), F.lit("bigint"))
-        .when(F.col("_nums") == F.col("_n"), F.lit("double"))
-        .otherwise(F.lit("string"))
+    exploded = items.select("file_key", "format", F.posexplode_outer(entries).alias("_p", "_e"))
+    return exploded.where(F.col("_p").isNotNull()).select("file_key", "format", "_e.column_name", "_e.kind")
+
+
+def _variant_kind(v):
+    kind = F.schema_of_variant(v)
+    integral = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
+    numeric = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
+    return (
+        F.when(v.isNull() | F.is_variant_null(v), F.lit(None))
+        .when(integral, F.lit("int"))
+        .when(numeric, F.lit("num"))
+        .otherwise(F.lit("other"))
     )
-    return agg.select("file_key", F.lit("json").alias("format"), "column_name", data_type.alias("data_type"))
 
 
 def discover_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every readable landing object: each field name as written, its format and value type."""
+    """For every readable landing object: each field name as written, its format and value type.
+
+    Each bucket is parsed once under its convention; names and value kinds
+    of all formats come out of that one pass and meet in one aggregation.
+    """
     objs = _landing(spark, tables_dir)
     lines = select_line_objects(objs.where(F.col("bucket") == LINE_BUCKET), LINE_PREFIX)
     docs = select_document_objects(objs.where(F.col("bucket") == DOC_BUCKET), DOC_PREFIX)
-    csv_names = lines.unionByName(docs).where(file_format("file_key") == "csv").select(
-        "file_key", F.lit("csv").alias("format"),
-        F.posexplode_outer(csv_header_cells(F.col("body"))).alias("_p", "column_name"),
-    ).where(F.col("_p").isNotNull()).drop("_p")
-    xml_names = (
-        line_records(lines, formats=("xml",))
-        .unionByName(document_records(docs, formats=("xml",)))
-        .select("file_key", F.lit("xml").alias("format"), F.explode("names").alias("column_name"))
+    kinds = _field_kinds(lines, "lines", None, "").unionByName(_field_kinds(docs, "document", "record", "_"))
+    agg = kinds.groupBy("file_key", "format", "column_name").agg(
+        F.count("kind").alias("_n"),
+        F.count(F.when(F.col("kind") == "int", 1)).alias("_ints"),
+        F.count(F.when(F.col("kind").isin("int", "num"), 1)).alias("_nums"),
+    )
+    data_type = (
+        F.when(F.col("format") != "json", F.lit("string"))
+        .when(F.col("_n") == 0, F.lit("null"))
+        .when(F.col("_ints") == F.col("_n"), F.lit("bigint"))
+        .when(F.col("_nums") == F.col("_n"), F.lit("double"))
+        .otherwise(F.lit("string"))
     )
-    text = csv_names.unionByName(xml_names).distinct().withColumn("data_type", F.lit("string"))
-    json = _json_key_types(lines, "lines").unionByName(_json_key_types(docs, "document"))
-    return text.unionByName(json)
+    return agg.select("file_key", "format", "column_name", data_type.alias("data_type"))
