@@ -79,10 +79,15 @@ WHERE strlen(body) > 0
 """
 
 
+def _listed(key, body):
+    """Objects a file reader would pick up: non-empty, and no key segment after the bucket is hidden."""
+    return is_nonempty(body) & ~has_hidden_segment(key_after_bucket(key))
+
+
 def list_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Objects a file reader would pick up: non-empty and not hidden, at any depth, any suffix."""
     objs = _landing(spark, tables_dir)
-    return objs.where(is_nonempty("body") & ~has_hidden_segment(key_after_bucket("file_key"))).select(
+    return objs.where(_listed(F.col("file_key"), F.col("body"))).select(
         "file_key", "bucket", F.octet_length("body").cast("bigint").alias("bytes"), "landed_at"
     )
 
@@ -119,8 +124,9 @@ def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct raw CSV header cell, its normalised name and how many objects use it."""
-    listed = list_landing_files(spark, tables_dir).select("file_key")
-    csv = _landing(spark, tables_dir).join(listed, "file_key", "left_semi").where(file_name("file_key").endswith(".csv"))
+    csv = _landing(spark, tables_dir).where(
+        _listed(F.col("file_key"), F.col("body")) & file_name("file_key").endswith(".csv")
+    )
     cells = csv.select("file_key", F.posexplode_outer(csv_header_cells(F.col("body"))).alias("_p", "raw_name"))
     cells = cells.where(F.col("_p").isNotNull())
     return cells.groupBy("raw_name").agg(F.count_distinct("file_key").cast("bigint").alias("files")).select(
