@@ -14,6 +14,8 @@ from sluice.operators.union import union_by_name
 from sluice.plans.tables import DOC_BUCKET, DOC_PREFIX, LINE_BUCKET, LINE_PREFIX, table
 from sluice.sources.formats import csv_header_cells, object_items
 from sluice.sources.landing import (
+    document_rule,
+    line_rule,
     read_document_convention,
     read_line_convention,
     select_document_objects,
@@ -93,33 +95,37 @@ def list_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _record_counts(objects: DataFrame, layout: str, row_tag, prefix: str) -> DataFrame:
-    items = object_items(objects, json_layout=layout, xml_row_tag=row_tag, xml_attribute_prefix=prefix)
-    return items.select("file_key", F.size("_items").cast("bigint").alias("records"))
+    items = object_items(objects, json_layout=layout, xml_row_tag=row_tag, xml_attribute_prefix=prefix,
+                         keep=("bucket",))
+    return items.select(
+        "file_key", "bucket", "format", F.size("_items").cast("bigint").alias("records"),
+        F.lit(None).cast("string").alias("reason"),
+    )
 
 
 def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every landing object: read or not, as which format, how many records, or the first reason it is skipped."""
+    """For every landing object: read or not, as which format, how many records, or the first reason it is skipped.
+
+    Read objects come from the parse with their record counts; the others get
+    their reason from the same selection rules. The two parts are disjoint,
+    so a union replaces a join and nothing is shuffled.
+    """
     objs = _landing(spark, tables_dir)
-    lines = select_line_objects(objs.where(F.col("bucket") == LINE_BUCKET), LINE_PREFIX)
-    docs = select_document_objects(objs.where(F.col("bucket") == DOC_BUCKET), DOC_PREFIX)
-    counts = _record_counts(lines, "lines", None, "").unionByName(_record_counts(docs, "document", "record", "_"))
-    after = key_after_bucket("file_key")
+    is_lines = (F.col("bucket") == LINE_BUCKET) & line_rule(LINE_PREFIX)
+    is_docs = (F.col("bucket") == DOC_BUCKET) & document_rule(DOC_PREFIX)
+    read_lines = _record_counts(objs.where(is_lines), "lines", None, "")
+    read_docs = _record_counts(objs.where(is_docs), "document", "record", "_")
     reason = (
         F.when(file_format("file_key").isNull(), F.lit("suffix"))
-        .when(has_hidden_segment(after), F.lit("hidden"))
+        .when(has_hidden_segment(key_after_bucket("file_key")), F.lit("hidden"))
         .when(~is_nonempty("body"), F.lit("empty"))
         .otherwise(F.lit("subfolder"))
     )
-    audited = objs.select("file_key", "bucket", reason.alias("_reason"), file_format("file_key").alias("_fmt"))
-    joined = audited.join(counts, "file_key", "left")
-    read = F.col("records").isNotNull()
-    return joined.select(
-        "file_key",
-        "bucket",
-        F.when(read, F.col("_fmt")).alias("format"),
-        "records",
-        F.when(~read, F.col("_reason")).alias("reason"),
+    skipped = objs.where(~F.coalesce(is_lines | is_docs, F.lit(False))).select(
+        "file_key", "bucket", F.lit(None).cast("string").alias("format"),
+        F.lit(None).cast("bigint").alias("records"), reason.alias("reason"),
     )
+    return read_lines.unionByName(read_docs).unionByName(skipped)
 
 
 def normalize_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:

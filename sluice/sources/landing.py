@@ -46,9 +46,10 @@ def _relative(prefix: str) -> Column:
     return F.substring(F.col("file_key"), len(_slash(prefix)) + 1, 1 << 30)
 
 
-def select_line_objects(objects: DataFrame, prefix: str) -> DataFrame:
-    """Objects the line convention reads: below ``prefix`` at any depth, readable suffix, not hidden, non-empty."""
-    return objects.where(
+def line_rule(prefix: str) -> Column:
+    """True for objects the line convention reads: below ``prefix`` at any depth, readable suffix,
+    no hidden segment, non-empty."""
+    return (
         _under(prefix)
         & file_format("file_key").isNotNull()
         & ~has_hidden_segment(F.col("file_key"))
@@ -56,18 +57,28 @@ def select_line_objects(objects: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def select_document_objects(objects: DataFrame, prefix: str) -> DataFrame:
-    """Objects the document convention reads: directly in ``prefix``, readable suffix, not hidden, non-empty."""
-    rel = _relative(prefix)
-    return objects.where(
+def document_rule(prefix: str) -> Column:
+    """True for objects the document convention reads: directly in ``prefix``, readable suffix,
+    not hidden, non-empty."""
+    return (
         _under(prefix)
-        & ~rel.contains("/")
+        & ~_relative(prefix).contains("/")
         & file_format("file_key").isNotNull()
         & ~file_name("file_key").rlike(r"^[_.]")
         & is_nonempty("body")
     )
 
 
+def select_line_objects(objects: DataFrame, prefix: str) -> DataFrame:
+    """Objects the line convention reads."""
+    return objects.where(line_rule(prefix))
+
+
+def select_document_objects(objects: DataFrame, prefix: str) -> DataFrame:
+    """Objects the document convention reads."""
+    return objects.where(document_rule(prefix))
+
+
 def line_records(objects: DataFrame, formats=("csv", "json", "xml"), keep=()) -> DataFrame:
     """Raw records (names and values as written) of selected line-convention objects."""
     return records(objects, json_layout="lines", xml_row_tag=None, xml_attribute_prefix="",
