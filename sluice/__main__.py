@@ -22,10 +22,13 @@ def main(argv=None) -> None:
     parser.add_argument("--jdbc-url", required=True)
     parser.add_argument("--table", default="transformed_data")
     parser.add_argument("--jdbc-option", action="append", default=[], help="key=value, repeatable")
+    parser.add_argument("--csv-parts", action="store_true",
+                        help="ordered profile: write a directory of CSV parts in order instead of one file")
     args = parser.parse_args(argv)
     options = dict(opt.split("=", 1) for opt in args.jdbc_option)
     spark = SparkSession.builder.appName("sluice").getOrCreate()
-    rows = run_pipeline(spark, args.landing, args.profile, args.csv, args.jdbc_url, args.table, options)
+    rows = run_pipeline(spark, args.landing, args.profile, args.csv, args.jdbc_url, args.table, options,
+                        single_file=not args.csv_parts)
     print(f"loaded {rows.count()} rows")
 
 

@@ -32,14 +32,16 @@ def read_landing(spark: SparkSession, root: str, profile: str) -> DataFrame:
 
 
 def run_pipeline(spark: SparkSession, root: str, profile: str, csv_path: str, jdbc_url: str,
-                 table: str = "transformed_data", jdbc_properties: dict | None = None) -> DataFrame:
+                 table: str = "transformed_data", jdbc_properties: dict | None = None,
+                 single_file: bool = True) -> DataFrame:
     """Clean the files below ``root`` with ``profile`` and write both sinks; returns the loaded rows.
 
-    The ordered profile writes one CSV file at ``csv_path``; the unordered one
+    The ordered profile writes one CSV file at ``csv_path`` (or, with
+    ``single_file=False``, a directory of parts in order); the unordered one
     a directory of CSV parts there.
     """
     _check(profile)
     objects = read_object_directory(spark, root, recursive=profile == "ordered")
     if profile == "ordered":
-        return export_ordered(objects, "", csv_path, jdbc_url, table, jdbc_properties)
+        return export_ordered(objects, "", csv_path, jdbc_url, table, jdbc_properties, single_file)
     return load_unordered(objects, "", csv_path, jdbc_url, table, jdbc_properties)
