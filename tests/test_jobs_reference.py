@@ -113,3 +113,41 @@ def test_ordered_profile_independent_of_layout(spark, tables, parts, split):
     assert got == oracle.sql_rows(oracle.duck(tables), record_jobs.ORDERED_CLEAN_RECORDS_SQL,
                                   record_jobs.ordered_clean_records(spark, tables).columns)
     assert ordered == oracle.spark_rows(landing_jobs.source_order(spark, tables))
+
+
+def _metric(text, factor):
+    v = brute._num(text)
+    return v * factor if v is not None else 0.0
+
+
+def test_unordered_clean_load_equals_brute_force(spark, tables):
+    from sluice.plans import profiles
+
+    rows = set()
+    for r in brute.scan_docs(_objects(tables)):
+        rows.add((r["name"], r["height_in"], r["weight_lb"], r["home_city"], r["member_code"], r["recorded_at"],
+                  r["_code"], _metric(r["height_in"], 0.0254), _metric(r["weight_lb"], 0.453592)))
+    assert oracle.spark_rows(profiles.unordered_clean_load(spark, tables)) == oracle.canon(rows)
+
+
+def test_ordered_clean_export_equals_brute_force(spark, tables):
+    from sluice.plans import profiles
+
+    cols = ("name", "height_in", "weight_lb", "home_city", "member_code", "recorded_at", "code")
+    recs = sorted(brute.scan_lines(_objects(tables)), key=lambda r: (r["file_key"].encode("utf-8"), r["row_no"]))
+    seen, kept = set(), []
+    for r in recs:
+        values = tuple(r[c] for c in cols) + (
+            r["height_in"] * 0.0254 if r["height_in"] is not None else None,
+            r["weight_lb"] * 0.453592 if r["weight_lb"] is not None else None,
+        )
+        if values not in seen:
+            seen.add(values)
+            kept.append(list(values))
+    last = [None] * 9
+    expected = []
+    for i, values in enumerate(kept, start=1):
+        filled = [v if v is not None else last[j] for j, v in enumerate(values)]
+        last = filled
+        expected.append((i, *filled))
+    assert oracle.spark_rows(profiles.ordered_clean_export(spark, tables)) == oracle.canon(expected)
