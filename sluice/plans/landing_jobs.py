@@ -70,7 +70,7 @@ def union_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line-convention record's 1-based position by file key (code point order), then position in file."""
     recs = scan_landing_ordered(spark, tables_dir).select("file_key", "row_no")
-    return number_rows(recs, ["file_key", "row_no"], out="ord")
+    return number_rows(recs, ["file_key", "row_no"], out="ord", cache_input=True)
 
 
 LIST_LANDING_FILES_SQL = """
