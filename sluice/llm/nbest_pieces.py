@@ -12,8 +12,10 @@ from __future__ import annotations
 import functools
 import heapq
 import os
+import re
+import struct
+from bisect import insort
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +25,18 @@ from pyspark.sql import functions as F
 from sluice.llm.words import slices
 
 SPACE = "▁"
-# Words whose segmentations a task remembers; beyond that it starts afresh.
-REMEMBERED = 400_000
+# Words whose segmentations a worker remembers; beyond that it starts afresh.
+REMEMBERED = 500_000
+LETTER = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]")
 
 
 class PieceLattice:
     """A vocabulary's pieces and scores, and the search over them.
 
-    A character without a piece is spelt in UTF-8 bytes, at a score below every
-    piece's. So is a ``▁`` that a text itself contains, because the piece stands
-    for a space. Control pieces, and pieces with a space inside, are never used.
+    A character without a piece is spelt in UTF-8 bytes, at a score below those
+    of the vocabulary's ordinary pieces. So is a ``▁`` that a text itself
+    contains, because in a piece it stands for a space. Control pieces, and
+    pieces with a space after their first character, are never used.
     """
 
     def __init__(self, model_file: str):
@@ -48,65 +52,85 @@ class PieceLattice:
                 self.bytes[int(piece[3:5], 16)] = k
                 self.spelling[k] = bytes([int(piece[3:5], 16)])
             elif not (model.is_control(k) or model.is_unknown(k) or model.is_unused(k)):
-                self.spelling[k] = piece.replace(SPACE, " ").encode()
-                if SPACE not in piece[1:]:
+                piece = piece.replace(SPACE, " ")
+                self.spelling[k] = piece.encode()
+                if " " not in piece[1:] and "\n" not in piece:
                     pieces[piece] = (k, model.get_score(k))
-        self.unknown = min(score for _, score in pieces.values()) - 10.0
+        # Pieces that are only for emergencies have scores far below their ranks.
+        self.unknown = min(score for _, score in pieces.values() if score > -1e8) - 10.0
         # Every beginning of a piece is in here, so a search knows when to stop.
         self.prefixes = {piece[:n]: None for piece in pieces for n in range(1, len(piece))} | pieces
+        marks = [c for c in ".,;:!?" if not any(LETTER.match(a) and b == c for p in pieces for a, b in zip(p, p[1:]))]
+        self.marks = re.compile(f"(?<={LETTER.pattern})[{''.join(marks)}]") if marks else None
+
+    def words(self, text: str) -> list[str]:
+        """Cut a text, with a space before it, where no piece can cross.
+
+        That is before a space, around a line feed, and between a letter
+        and a mark if the vocabulary never joins the two.
+        """
+        cut = next(c for c in map(chr, [31, *range(0xE000, 0xF900)]) if c not in text)
+        text = f" {text}".replace(" ", f"{cut} ").replace("\n", f"{cut}\n{cut}")
+        return (self.marks.sub(rf"{cut}\g<0>", text) if self.marks else text).split(cut)[1:]
 
     def lattice(self, word: str) -> tuple[list[list[tuple]], list[float]]:
         """Pieces ending at each position of ``word`` as (start, ids, score), and the best score up to it."""
-        marked = not word.startswith("\n")
-        word = SPACE + word if marked else word
-        size, prefixes = len(word), self.prefixes
+        size, find = len(word), self.prefixes.get
         ending = [[] for _ in range(size + 1)]
         best = [0.0] + [-1e300] * size
         for start in range(size):
-            so_far = best[start]
-            spelt = word[start] == SPACE and not (marked and start == 0)
-            if not spelt:
-                for end in range(start + 1, size + 1):
-                    found = prefixes.get(word[start:end], 0)
-                    if found:
-                        ending[end].append((start, (found[0],), found[1]))
-                        if so_far + found[1] > best[end]:
-                            best[end] = so_far + found[1]
-                    elif found == 0:
-                        break
-                spelt = word[start] not in prefixes or prefixes[word[start]] is None
-            if spelt:
+            so_far, end, alone = best[start], start + 1, False
+            while end <= size:
+                found = find(word[start:end], 0)
+                if found:
+                    score = found[1]
+                    ending[end].append((start, found[0], score))
+                    if so_far + score > best[end]:
+                        best[end] = so_far + score
+                    alone = alone or end == start + 1
+                elif found == 0:
+                    break
+                end += 1
+            if not alone:
                 ids = tuple(self.bytes[b] for b in word[start].encode())
                 ending[start + 1].append((start, ids, self.unknown))
                 best[start + 1] = max(best[start + 1], so_far + self.unknown)
         return ending, best
 
-    def segmentations(self, word: str) -> Iterator[tuple[float, tuple[int, ...]]]:
-        """All segmentations of ``word`` as (score, ids), best first; of equal scores, any may come first."""
+    def segmentations(self, word: str, n: int) -> list[tuple[float, list[int]]]:
+        """The ``n`` best segmentations of ``word`` as (score, ids), best first; of equal scores, any may come first.
+
+        A queued entry's value is exactly the score of its best completion, and
+        no two entries share a completion, so those beyond the ``n`` best are
+        dropped at once.
+        """
         ending, best = self.lattice(word)
-        queue, pushed = [(-best[-1], 0, len(best) - 1, 0.0, None)], 0
-        while queue:
-            total, _, at, behind, path = heapq.heappop(queue)
+        queue, pushed, out = [(best[-1], 0, len(word), 0.0, None)], 0, []
+        while queue and n:
+            total, _, at, behind, path = queue.pop()
             if at == 0:
                 ids = []
                 while path:
-                    ids += path[0]
-                    path = path[1]
-                yield -total, tuple(ids)
+                    piece, path = path
+                    ids += piece if type(piece) is tuple else (piece,)
+                out.append((total, ids))
+                n -= 1
                 continue
             for start, ids, score in ending[at]:
-                pushed += 1
-                heapq.heappush(queue, (-(behind + score + best[start]), pushed, start, behind + score, (ids, path)))
-
-
-@functools.cache
-def piece_lattice(model_file: str) -> PieceLattice:
-    return PieceLattice(model_file)
+                score += behind
+                total = score + best[start]
+                if len(queue) >= n:
+                    if total <= queue[0][0]:
+                        continue
+                    del queue[0]
+                pushed -= 1
+                insort(queue, (total, pushed, start, score, (ids, path)))
+        return out
 
 
-def text_words(text: str) -> list[str]:
-    """The text's words; one that starts with a line feed follows its predecessor without a space."""
-    return text.replace("\n", " \n").split(" ")
+def packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class TextSegmenter:
@@ -117,36 +141,49 @@ class TextSegmenter:
 
     def _word(self, word: str) -> tuple[float, bytes, float]:
         """Best score, its ids, and how much worse the second best is."""
-        first, *second = islice(self.lattice.segmentations(word), 2)
-        loss = first[0] - second[0][0] if second else float("inf")
-        self.known[word] = found = (first[0], np.array(first[1], "<u4").tobytes(), loss)
-        return found
+        (score, ids), *second = self.lattice.segmentations(word, 2)
+        self.known[word] = out = (score, packed(ids), score - second[0][0] if second else float("inf"))
+        return out
 
     def __call__(self, text: str) -> list[tuple[float, bytes]]:
-        """(score, ids as little-endian unsigned 32-bit numbers) of each segmentation, best first."""
+        """(score, packed ids) of each segmentation, best first."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        words, known = text_words(text), self.known
-        found = [known.get(w) or self._word(w) for w in words]
-        scores, parts, losses = zip(*found)
+        words, known = self.lattice.words(text), self.known.get
+        scores, parts, losses = zip(*[known(w) or self._word(w) for w in words])
         total = sum(scores)
         # The n best differ from the best only in the n - 1 words that lose least by it.
         combined = [(0.0, ())]
         for k in heapq.nsmallest(self.n - 1, range(len(words)), losses.__getitem__):
             if losses[k] == float("inf"):
                 break
-            options = [(s - scores[k], ids) for s, ids in islice(self.lattice.segmentations(words[k]), self.n)]
-            merged = [(loss + more, [*changes, (k, ids)] if j else changes) for loss, changes in combined for j, (more, ids) in enumerate(options)]
+            options = [(s - scores[k], ids) for s, ids in self.lattice.segmentations(words[k], self.n)]
+            merged = [
+                (loss + more, (*changes, (k, ids)) if j else changes)
+                for loss, changes in combined
+                for j, (more, ids) in enumerate(options)
+            ]
             combined = heapq.nlargest(self.n, merged, key=lambda x: x[0])
         out = []
         for loss, changes in combined:
-            own = list(parts) if changes else parts
+            own = list(parts)
             for k, ids in changes:
-                own[k] = np.array(ids, "<u4").tobytes()
+                own[k] = packed(ids)
             out.append((total + loss, b"".join(own)))
         return out
 
 
+@functools.cache
+def piece_lattice(model_file: str) -> PieceLattice:
+    return PieceLattice(model_file)
+
+
+@functools.cache
+def text_segmenter(model_file: str, n: int) -> TextSegmenter:
+    """One for each worker process, which keeps its memory from task to task."""
+    return TextSegmenter(piece_lattice(model_file), n)
+
+
 def _model_file(model_file: str | None) -> str:
     return model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -164,7 +201,7 @@ def encode_nbest(docs: DataFrame, n: int = 3, model_file: str | None = None, row
     model_file = _model_file(model_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segment = TextSegmenter(piece_lattice(model_file), n)
+        segment = text_segmenter(model_file, n)
         for whole in batches:
             for batch in slices(whole, "text"):
                 found = [segment(t or "") for t in batch.column("text").to_pylist()]
