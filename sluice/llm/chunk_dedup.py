@@ -21,9 +21,9 @@ WINDOW = 16
 GEAR = (series(256, 21) >> np.uint64(40)).astype(np.uint16)
 
 # One in this many word ends is a cut.
-CUT_EVERY = 6
+CUT_EVERY = 5
 # A run of repeated chunks shorter than this many characters stays: phrases and names repeat by chance.
-LEAST_CHARS = 120
+LEAST_CHARS = 80
 
 
 def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
