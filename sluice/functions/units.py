@@ -29,6 +29,12 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def json_number_to_double(c: Column | str) -> Column:
+    """Like ``decimal_text_to_double``, and JSON numbers may have an exponent."""
+    t = F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    return F.when(t.rlike(DECIMAL_TEXT[:-1] + r"([eE][+-]?[0-9]+)?$"), t.try_cast("double"))
+
+
 def decimal_text_to_double(c: Column | str) -> Column:
     """Parse text that, with outer spaces removed, is a plain decimal number; else NULL."""
     t = F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
@@ -48,14 +54,19 @@ def pounds_to_kilograms(c: Column | str) -> Column:
 def double_to_plain_text(c: Column | str) -> Column:
     """Render a double in plain decimal notation with at least one fractional digit.
 
-    70 becomes ``70.0``, 65.25 stays ``65.25``; values Spark would print in
-    scientific notation are expanded instead.
+    70 becomes ``70.0``, 65.25 stays ``65.25``. Where Spark prints an exponent,
+    the decimal point is moved in the text, so every double keeps its digits.
     """
     c = _col(c)
     short = c.cast("string")
-    expanded = F.regexp_replace(
-        F.regexp_replace(c.cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0"
-    )
+    part = lambda k: F.regexp_extract(short, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", k)
+    exponent = part(4).try_cast("int")
+    digits = F.concat(part(2), F.regexp_replace(part(3), r"^0$", ""))
+    zeros = lambda n: F.repeat(F.lit("0"), F.greatest(n, F.lit(0)))
+    padded = F.concat(digits, zeros(exponent + 2 - F.length(digits)))
+    large = F.concat(F.substring(padded, F.lit(1), exponent + 1), F.lit("."), F.substring(padded, exponent + 2, F.length(padded)))
+    small = F.concat(F.lit("0."), zeros(-exponent - 1), digits)
+    expanded = F.concat(part(1), F.when(exponent < 0, small).otherwise(large))
     return (
         F.when(c.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(c) | short.contains("Infinity"), short)

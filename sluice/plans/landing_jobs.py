@@ -5,7 +5,7 @@ Every job takes the session and a tables folder and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.names import normalize_name_col
@@ -208,3 +208,29 @@ def discover_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
         .otherwise(F.lit("string"))
     )
     return agg.select("file_key", "format", "column_name", data_type.alias("data_type"))
+
+
+def landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed object, how late it arrives against the date in its name.
+
+    ``lag_days`` counts to the day it landed, ``behind_days`` to the newest name
+    date among all objects landed by then. A stream that accepts files up to
+    the greatest ``behind_days`` old loses none.
+    """
+    objects = table(spark, tables_dir, "landing_files").select("file_key", "landed_at")
+    written = F.regexp_extract_all(F.substring_index("file_key", "/", -1), F.lit(r"(?<![0-9])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9])"), 0)
+    dates = F.filter(F.transform(written, lambda d: F.try_to_date(d, "yyyy-MM-dd")), lambda d: d.isNotNull())
+    dated = objects.withColumn("name_date", F.try_element_at(dates, F.lit(1)))
+    # The newest date known at each instant: per day of arrival first, so that no task orders all objects.
+    day = F.to_date("landed_at")
+    daily = dated.groupBy(day.alias("_day")).agg(F.max("name_date").alias("_newest"))
+    before = daily.select("_day", F.max("_newest").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    so_far = F.max("name_date").over(Window.partitionBy("_day").orderBy("landed_at"))
+    known = dated.withColumn("_day", day).withColumn("_so_far", so_far).join(before, "_day")
+    return known.select(
+        "file_key",
+        "landed_at",
+        "name_date",
+        F.datediff("_day", "name_date").cast("bigint").alias("lag_days"),
+        F.when(F.col("name_date").isNotNull(), F.datediff(F.greatest("_so_far", "_before"), "name_date")).cast("bigint").alias("behind_days"),
+    )

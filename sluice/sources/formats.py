@@ -28,13 +28,15 @@ from sluice.sources.objects import file_format
 
 RECORD_COLUMNS = ("file_key", "format", "row_no", "names", "values")
 
-# One CSV record: runs of unquoted characters other than CR/LF, or quoted
-# sections (which may hold commas, doubled quotes and line breaks). Blank
-# lines match nothing and are skipped. Possessive quantifiers keep the Java
+# One CSV cell. A quote opens a quoted cell (which may hold commas, doubled
+# quotes and line breaks) only at the cell's start; elsewhere, as in 5'9", it is
+# text, and so is one that nothing closes. Possessive quantifiers keep the Java
 # regex engine from backtracking or recursing per character.
-_CSV_RECORD = r'(?:[^"\r\n]++|"[^"]*+")++'
+_CSV_CELL = r'(?:"(?:[^"]++|"")*+"(?!")[^,\r\n]*+|[^,\r\n]*+)'
+# One CSV record; blank lines match nothing and are skipped.
+_CSV_RECORD = rf"(?=[^\r\n]){_CSV_CELL}(?:,{_CSV_CELL})*+"
 # The header: the first record of the object.
-_CSV_FIRST_RECORD = r'^(?:[^"\r\n]++|"[^"]*+")*+'
+_CSV_FIRST_RECORD = rf"^[\r\n]*+({_CSV_RECORD})"
 # One CSV field, starting at the beginning of a record or after a comma:
 # either a quoted field with doubled quotes inside, or unquoted text.
 _CSV_FIELD = r'(?<=^|,)(?:"(?:[^"]++|"")*+"|[^,]*+)'
@@ -68,7 +70,7 @@ def csv_cells(record: Column) -> Column:
 
 def csv_header_cells(body: Column) -> Column:
     """Header cells of a CSV body: the first record, unquoted, byte-order mark dropped."""
-    return csv_cells(F.regexp_extract(strip_bom(body), _CSV_FIRST_RECORD, 0))
+    return csv_cells(F.regexp_extract(strip_bom(body), _CSV_FIRST_RECORD, 1))
 
 
 def csv_data_records(body: Column) -> Column:
@@ -77,9 +79,15 @@ def csv_data_records(body: Column) -> Column:
     return F.slice(recs, 2, 1 << 30)
 
 
+def numbers_as_text(json: Column) -> Column:
+    """Put number literals outside strings in quotes, so that parsing keeps their spelling (``62.00``)."""
+    before = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    return F.regexp_replace(json, before + r"(-?[0-9][0-9.eE+-]*+)", '$1"$2"')
+
+
 def json_lines(body: Column) -> Column:
     """Non-blank lines of a JSON Lines body, CR stripped."""
-    lines = F.transform(F.split(strip_bom(body), "\n"), lambda s: F.regexp_replace(s, "\r$", ""))
+    lines = F.transform(F.split(numbers_as_text(strip_bom(body)), "\n"), lambda s: F.regexp_replace(s, "\r$", ""))
     return F.filter(lines, lambda s: F.trim(s) != "")
 
 
@@ -89,7 +97,7 @@ def json_document_items(body: Column, key: Column) -> Column:
     A body that is not exactly one JSON document fails the job rather than
     being read partially.
     """
-    b = strip_bom(body)
+    b = numbers_as_text(strip_bom(body))
     single = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
     return F.when(
         ~F.coalesce(single, F.lit(False)),
@@ -106,13 +114,14 @@ def _local_name(tag: str) -> str:
 def parse_xml_rows(body: str, row_tag: str | None, attribute_prefix: str) -> list[dict]:
     """Rows of one XML document as ``{"names": [...], "values": [...]}``.
 
-    Rows are the children of the root, or only those tagged ``row_tag``.
+    Rows are the children of the root, or all elements tagged ``row_tag`` at any
+    depth. The body is text already, so an encoding that it declares is ignored.
     Attributes come first, named with ``attribute_prefix``; then direct child
     elements with their text, entities decoded. Empty values give None.
     """
-    root = ET.fromstring(body.encode("utf-8"))
+    root = ET.fromstring(body)
     rows = []
-    for child in root:
+    for child in root if row_tag is None else root.iter():
         if not isinstance(child.tag, str):
             continue
         if row_tag is not None and _local_name(child.tag) != row_tag:
@@ -148,18 +157,15 @@ def _text_items(arr: Column) -> Column:
 
 
 def spread(objects: DataFrame) -> DataFrame:
-    """Spread objects over all cores when the source has fewer partitions than cores.
+    """Deal a batch's objects evenly over ``spark.sql.shuffle.partitions`` tasks.
 
-    Parsing is CPU-bound per object. A large source already arrives in many
-    splits and is left alone; a small one (a single Parquet row group, say)
-    would otherwise be parsed by one task.
+    Parsing costs far more than the shuffle, and objects differ in size by
+    hundreds of times, so the source's own splits would be uneven. A stream's
+    files are dealt out by their source.
     """
     if objects.isStreaming:
         return objects
-    cores = objects.sparkSession.sparkContext.defaultParallelism
-    if objects.rdd.getNumPartitions() < cores:
-        return objects.repartition(cores)
-    return objects
+    return objects.repartition(int(objects.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def object_items(
@@ -229,7 +235,8 @@ def records(
     ).where(F.col("_pos").isNotNull())
     fmt = F.col("format")
     raw = F.col("_it.raw")
-    jmap = F.from_json(raw, "map<string,string>")
+    # A line or item that isn't an object fails the job.
+    jmap = F.from_json(F.when(fmt == "json", raw), "map<string,string>", {"mode": "FAILFAST"})
     names = (
         F.when(fmt == "csv", F.col("_hdr"))
         .when(fmt == "json", F.map_keys(jmap))
@@ -250,6 +257,12 @@ def records(
     )
 
 
+def field_names(recs: DataFrame, normalize) -> list[str]:
+    """Every normalised field name that the records have, sorted; as many as there are columns to make."""
+    names = recs.select(F.explode(F.array_distinct(F.transform("names", normalize))).alias("name")).distinct()
+    return sorted(r.name for r in names.collect())
+
+
 def field_value(names: Column, values: Column, name: str, normalize) -> Column:
     """Value of the first field whose normalised name equals ``name``; NULL if none."""
     idx = F.array_position(F.transform(names, normalize), F.lit(name))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.missing import null_missing_tokens
 from sluice.functions.names import normalize_name_col
-from sluice.functions.units import decimal_text_to_double
+from sluice.functions.units import decimal_text_to_double, json_number_to_double
 from sluice.sources.formats import field_value, records
 from sluice.sources.objects import file_format, file_name, has_hidden_segment, is_nonempty
 
@@ -103,7 +103,7 @@ def typed_fields(recs: DataFrame, fields=PEOPLE_FIELDS + ("code",), keep=(), num
         v = field_value(F.col("names"), F.col("values"), f, normalize_name_col)
         v = F.when(F.col("format") == "csv", null_missing_tokens(v)).otherwise(v)
         if f in numeric:
-            v = decimal_text_to_double(v)
+            v = F.when(F.col("format") == "json", json_number_to_double(v)).otherwise(decimal_text_to_double(v))
         cols.append(v.alias(f))
     return recs.select("file_key", "row_no", *cols, *keep)
 

@@ -105,3 +105,30 @@ def test_object_selection_rules(spark):
     docs = sorted(r.file_key for r in read_document_convention(objs, "b/raw").collect())
     assert lines == ["b/raw/a.csv", "b/raw/sub/c.csv"]
     assert docs == ["b/raw/a.csv"]
+
+
+def test_quotes_inside_cells_are_text(spark):
+    body = "\n\nname,height_in\nann,5'9\"\nbo,6'1\"\ncy,69\"\n\"d, \"\"e\"\"\",\"70\"\n"
+    got = _rows(read_document_convention(objects_frame(spark, [("r/raw/a.csv", body)]), "r/raw", formats=("csv",)))
+    assert [g[2:4] for g in got] == [("ann", "5'9\""), ("bo", "6'1\""), ("cy", '69"'), ('d, "e"', "70")]
+
+
+def test_json_numbers_keep_their_spelling(spark):
+    document = '[{"name": "a 1, 2: 3 \\\" 4", "height_in": 62.00, "weight_lb": 12345678.5}]'
+    lines = '{"name": "x", "height_in": 12345678.5, "weight_lb": 1.5e2}\n'
+    docs = _rows(read_document_convention(objects_frame(spark, [("r/raw/a.json", document)]), "r/raw", formats=("json",)))
+    assert docs[0][2:5] == ('a 1, 2: 3 " 4', "62.00", "12345678.5")
+    typed = _rows(read_line_convention(objects_frame(spark, [("r/raw/a.json", lines)]), "r/raw", formats=("json",)))
+    assert typed[0][2:5] == ("x", 12345678.5, 150.0)
+
+
+def test_malformed_json_line_fails(spark):
+    objs = objects_frame(spark, [("r/raw/a.json", '{"name": "a"}\n{"name": \n')])
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_line_convention(objs, "r/raw", formats=("json",)).collect()
+
+
+def test_xml_records_at_any_depth_and_declared_encoding(spark):
+    body = '<?xml version="1.0" encoding="ISO-8859-1"?><p><g><record><name>Zoë</name></record></g><record><name>b</name></record></p>'
+    got = _rows(read_document_convention(objects_frame(spark, [("r/raw/a.xml", body)]), "r/raw", formats=("xml",)))
+    assert [g[2] for g in got] == ["Zoë", "b"]

@@ -55,3 +55,9 @@ def test_missing_tokens(spark):
     got = [r[0] for r in df.select(null_missing_tokens(F.col("t"))).collect()]
     assert got == [None] * len(MISSING_TOKENS) + ["0", "n.a."]
     assert not any(isinstance(x, float) and math.isnan(x) for x in got)
+
+
+def test_plain_text_of_very_large_and_small_doubles(spark):
+    values = {1e21: "1000000000000000000000.0", 1e-20: "0.00000000000000000001", -2.5e-5: "-0.000025", 12345678.5: "12345678.5", 1e7: "10000000.0"}
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    assert {r[0]: r[1] for r in df.select("v", double_to_plain_text("v")).collect()} == values

@@ -44,4 +44,4 @@ def test_forward_fill_window_is_clustered_by_range_bucket(spark, tables):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning(source_file" in plan
-    assert "hashpartitioning(_part" in plan
+    assert "shufflepartitionidpassthrough" in plan
