@@ -19,14 +19,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.words import slices
+from sluice.llm.words import slices, text_bytes
 
 SPACE = "▁"
-# Words whose segmentations a worker remembers; beyond that it starts afresh.
-REMEMBERED = 500_000
+# Words whose segmentations a worker remembers in each of two generations.
+REMEMBERED = 100_000
 LETTER = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]")
 
 
@@ -134,21 +135,27 @@ def packed(ids: list[int]) -> bytes:
 
 
 class TextSegmenter:
-    """The n best segmentations of whole texts, with a memory for words."""
+    """The n best segmentations of whole texts, with a bounded memory for words.
+
+    When a generation of words is full, the one before it is forgotten, but for
+    the words that were met again meanwhile.
+    """
 
     def __init__(self, lattice: PieceLattice, n: int):
-        self.lattice, self.n, self.known = lattice, n, {}
+        self.lattice, self.n, self.known, self.older = lattice, n, {}, {}
 
     def _word(self, word: str) -> tuple[float, bytes, float]:
         """Best score, its ids, and how much worse the second best is."""
-        (score, ids), *second = self.lattice.segmentations(word, 2)
-        self.known[word] = out = (score, packed(ids), score - second[0][0] if second else float("inf"))
+        if (out := self.older.get(word)) is None:
+            (score, ids), *second = self.lattice.segmentations(word, 2)
+            out = (score, packed(ids), score - second[0][0] if second else float("inf"))
+        self.known[word] = out
         return out
 
     def __call__(self, text: str) -> list[tuple[float, bytes]]:
         """(score, packed ids) of each segmentation, best first."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         words, known = self.lattice.words(text), self.known.get
         scores, parts, losses = zip(*[known(w) or self._word(w) for w in words])
         total = sum(scores)
@@ -228,13 +235,17 @@ def decode_pieces(ids: Column, model_file: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        spelling = piece_lattice(model_file).spelling.__getitem__
+        spelling = pa.array(piece_lattice(model_file).spelling, pa.binary())
         texts = []
-        for row in rows:
-            if (data := row.as_py()) is None:
-                texts.append(None)
-            else:
-                texts.append(b"".join(map(spelling, np.frombuffer(data, "<u4").tolist()))[1:].decode("utf-8", "replace"))
+        for batch in slices(pa.RecordBatch.from_arrays([rows], ["ids"]), "ids"):
+            data, places = text_bytes(batch.column("ids"))
+            pieces = spelling.take(pa.array(np.frombuffer(data.tobytes(), "<u4")))
+            spelt = pc.binary_join(pa.ListArray.from_arrays((places // 4).astype(np.int32), pieces), b"")
+            # Without the space that stands before every text.
+            texts += [
+                new[1:].decode("utf-8", "replace") if valid else None
+                for valid, new in zip(batch.column("ids").is_valid().to_pylist(), spelt.to_pylist())
+            ]
         return pa.array(texts, pa.string())
 
     return decode(ids)

@@ -55,7 +55,7 @@ def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Itera
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes back to back, and where each begins (one more entry than texts). Null counts as empty."""
     if texts.null_count:
-        texts = texts.fill_null("")
+        texts = texts.fill_null(b"" if pa.types.is_binary(texts.type) else "")
     width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
     _, places, data = texts.buffers()
     if not len(texts) or data is None:
