@@ -87,7 +87,7 @@ def numbers_as_text(json: Column) -> Column:
 
 def json_lines(body: Column) -> Column:
     """Non-blank lines of a JSON Lines body, CR stripped."""
-    lines = F.transform(F.split(numbers_as_text(strip_bom(body)), "\n"), lambda s: F.regexp_replace(s, "\r$", ""))
+    lines = F.transform(F.split(strip_bom(body), "\n"), lambda s: F.regexp_replace(s, "\r$", ""))
     return F.filter(lines, lambda s: F.trim(s) != "")
 
 
@@ -97,7 +97,7 @@ def json_document_items(body: Column, key: Column) -> Column:
     A body that is not exactly one JSON document fails the job rather than
     being read partially.
     """
-    b = numbers_as_text(strip_bom(body))
+    b = strip_bom(body)
     single = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
     return F.when(
         ~F.coalesce(single, F.lit(False)),
@@ -175,12 +175,14 @@ def object_items(
     xml_attribute_prefix: str = "",
     formats: tuple[str, ...] = ("csv", "json", "xml"),
     keep: tuple[str, ...] = (),
+    spelt_numbers: bool = False,
 ) -> DataFrame:
     """Per object: ``file_key``, ``format``, the CSV header ``_hdr`` and ``_items``, its records unparsed.
 
     ``_items`` is an array of ``struct<raw, names, values>``: ``raw`` holds a
     CSV record or JSON value as text; XML rows arrive already split into
     ``names`` and ``values``. ``size(_items)`` is the object's record count.
+    With ``spelt_numbers`` JSON numbers become strings that keep their spelling.
     """
     if json_layout not in ("lines", "document"):
         raise ValueError(f"json_layout must be 'lines' or 'document', not {json_layout!r}")
@@ -189,7 +191,8 @@ def object_items(
     )
     objs = spread(objs)
     body, key, fmt = F.col("body"), F.col("file_key"), F.col("format")
-    json_items = json_lines(body) if json_layout == "lines" else json_document_items(body, key)
+    json = numbers_as_text(body) if spelt_numbers else body
+    json_items = json_lines(json) if json_layout == "lines" else json_document_items(json, key)
     xml_rows = xml_rows_udf(xml_row_tag, xml_attribute_prefix)(F.when(fmt == "xml", body))
     if xml_row_tag is not None:
         xml_rows = F.when(
@@ -227,7 +230,7 @@ def records(
     ``xml_attribute_prefix``. Columns in ``keep`` are carried from the object
     table to each record.
     """
-    per_object = object_items(objects, json_layout, xml_row_tag, xml_attribute_prefix, formats, keep)
+    per_object = object_items(objects, json_layout, xml_row_tag, xml_attribute_prefix, formats, keep, spelt_numbers=True)
     # An outer generator, filtered afterwards: an inner one would make Catalyst
     # infer a size(_items) > 0 filter below the projection and parse twice.
     exploded = per_object.select(
