@@ -144,6 +144,18 @@ def test_site_boilerplate_goes_and_rare_lines_stay(spark):
     assert out[50].text == "Menu\nx" and out[51].text is None and out[52].text == "Menu\ny" and len(out) == 23
 
 
+def test_copies_count_as_one_page_of_a_site(spark):
+    rng = random.Random(4)
+    copied, edited = ("\n".join(" ".join(prose(rng, 15)) for _ in range(8)) for _ in range(2))
+    rows = [(k, f"{' '.join(prose(rng, 20))}\nMenu", "a") for k in range(40)] + [(100 + k, copied, "a") for k in range(30)]
+    for k in range(30):
+        words = edited.split(" ")
+        words[rng.randrange(len(words))] = f"changed{k}"
+        rows.append((200 + k, " ".join(words), "a"))
+    out = {r.doc_id: r.text for r in drop_site_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert out == {k: text.removesuffix("\nMenu") for k, text, _ in rows}
+
+
 def test_shared_passages_stay_once(docs, texts):
     out = {r.doc_id: r for r in drop_repeated_passages(docs).collect()}
     assert set(out) == set(texts)
