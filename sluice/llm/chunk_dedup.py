@@ -2,7 +2,9 @@
 
 Texts are cut where a rolling hash of the last 16 bytes says so, never at fixed
 places, so equal passages are cut alike wherever they stand and an insertion
-moves only the cuts beside it. Chunks are compared by digest.
+moves only the cuts beside it. Chunks are compared by digest. A passage seldom
+begins and ends at a cut, so each match is then extended word by word against
+the text around the same chunk in the document that owns it.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.llm.state import settled
 from sluice.llm.words import SPACE, byte_codes, run_hashes, series, slices, text_bytes
 
 WINDOW = 16
@@ -24,6 +27,8 @@ GEAR = (series(256, 21) >> np.uint64(40)).astype(np.uint16)
 CUT_EVERY = 5
 # A run of repeated chunks shorter than this many characters stays: phrases and names repeat by chance.
 LEAST_CHARS = 80
+# Matches are extended from chunks of at least this many bytes; most shorter ones are common phrases, owned by unrelated texts.
+SOLID_BYTES = 20
 
 
 def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,31 +52,115 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return starts, np.diff(np.searchsorted(starts, offsets))
 
 
+def _chunk_digests(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A digest of each chunk, odd if the chunk has ``SOLID_BYTES``."""
+    lengths = np.diff(np.append(starts, len(data)))
+    hashes = run_hashes(byte_codes(data), lengths)
+    return (hashes & ~np.uint64(1) | (lengths >= SOLID_BYTES).astype(np.uint64)).view(np.int64)
+
+
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(whole, "text"):
             data, offsets = text_bytes(batch.column("text"))
             starts, counts = chunk_starts(data, offsets)
-            hashes = run_hashes(byte_codes(data), np.diff(np.append(starts, len(data))))
-            lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), hashes.view(np.int64))
+            lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), _chunk_digests(data, starts))
             yield pa.RecordBatch.from_arrays([batch.column("id"), lists], ["id", "digests"])
 
 
-def repeated_spans(text: bytes, chunks: np.ndarray, least: int) -> list[tuple[int, int]]:
-    """Byte ranges of ``text`` made of neighbouring ``chunks``, without those under ``least`` characters."""
+def _runs(chunks: np.ndarray) -> list[np.ndarray]:
+    """Sorted chunk numbers, split where one is missing."""
+    return np.split(chunks, np.flatnonzero(np.diff(chunks) > 1) + 1)
+
+
+def _outer_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The two outermost solid chunks on both sides of each run; the second is for when the first is a chance match."""
+    for batch in batches:
+        out = []
+        for row, found in zip(batch["id"], batch["found"]):
+            by_chunk = {x["chunk"]: x for x in found}
+            for run in _runs(np.array(sorted(by_chunk))):
+                solid = [k for k in run.tolist() if by_chunk[k]["digest"] & 1]
+                out += [(row, k, by_chunk[k]["digest"], by_chunk[k]["first"]) for k in {*solid[:2], *solid[-2:]}]
+        yield pd.DataFrame(out, columns=["id", "chunk", "digest", "first"])
+
+
+def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The text on both sides of each wanted chunk, up to and with the second solid chunk.
+
+    If a passage went on beyond that, those chunks would match by themselves.
+    A chunk that a text repeats is taken at its first and last place.
+    """
+    for batch in batches:
+        out = []
+        for value, wanted in zip(batch["text"], batch["wanted"]):
+            text = value.encode()
+            data = np.frombuffer(text, np.uint8)
+            starts, _ = chunk_starts(data, np.array([0, len(data)]))
+            digests, edges = _chunk_digests(data, starts), np.append(starts, len(data))
+            solid = np.flatnonzero(digests & 1)
+            for digest in wanted:
+                places = np.flatnonzero(digests == digest)
+                for k in {*places[:1].tolist(), *places[-1:].tolist()}:
+                    at = int(np.searchsorted(solid, k))
+                    low = edges[solid[at - 2]] if at >= 2 else 0
+                    high = edges[solid[at + 2] + 1] if at + 2 < len(solid) else len(data)
+                    out.append((digest, text[low : edges[k]], text[edges[k + 1] : high]))
+        yield pd.DataFrame(out, columns=["digest", "before", "after"])
+
+
+def _common(a: np.ndarray, b: np.ndarray) -> int:
+    """How many bytes are equal from the start."""
+    n = min(len(a), len(b))
+    other = np.flatnonzero(a[:n] != b[:n])
+    return int(other[0]) if len(other) else n
+
+
+def extended(data: np.ndarray, start: int, end: int, before: bytes, after: bytes) -> tuple[int, int]:
+    """The range ``start`` to ``end`` with the whole words on both sides that ``before`` and ``after`` hold too."""
+    ends = lambda x, k: k >= len(x) or SPACE[x[k]]
+    left, other = data[:start][::-1], np.frombuffer(before, np.uint8)[::-1]
+    n = _common(left, other)
+    if not (ends(left, n) and ends(other, n)):
+        while n and not SPACE[left[n - 1]]:
+            n -= 1
+    right, other = data[end:], np.frombuffer(after, np.uint8)
+    m = _common(right, other)
+    while m and not (ends(right, m) and ends(other, m)):
+        m -= 1
+    return start - n, end + m
+
+
+def repeated_spans(text: bytes, chunks: np.ndarray, around: list[dict], least: int) -> list[tuple[int, int]]:
+    """Byte ranges of ``text`` that repeat, without those under ``least`` characters.
+
+    ``chunks`` are the numbers of repeated chunks, and ``around`` has the text
+    ``before`` and ``after`` some of them (``chunk``) in their owners.
+    """
     data = np.frombuffer(text, np.uint8)
     starts, _ = chunk_starts(data, np.array([0, len(data)]))
     edges = np.append(starts, len(data))
-    chunks = np.sort(chunks)
-    breaks = np.flatnonzero(np.diff(chunks) > 1) + 1
-    runs = [(edges[run[0]], edges[run[-1] + 1]) for run in np.split(chunks, breaks)]
-    return [(int(a), int(b)) for a, b in runs if (data[a:b] & 0xC0 != 0x80).sum() >= least]
+    enough = lambda span: (data[span[0] : span[1]] & 0xC0 != 0x80).sum() >= least
+    spans = [(int(edges[run[0]]), int(edges[run[-1] + 1])) for run in _runs(np.sort(chunks))]
+    matches = [extended(data, int(edges[x["chunk"]]), int(edges[x["chunk"] + 1]), x["before"], x["after"]) for x in around]
+    long = [span for span in spans if enough(span)]
+    # Beside a run that is long enough, shorter matches that reach over its edge count too.
+    long += [m for m in matches if enough(m) or any(m[0] < b and a < m[1] for a, b in long)]
+    merged: list[tuple[int, int]] = []
+    for a, b in sorted(long):
+        if merged and a <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(b, merged[-1][1])
+        else:
+            merged.append((a, b))
+    return merged
 
 
 def drop_repeated_passages(docs: DataFrame, row_id: str = "doc_id", text: str = "text", least_chars: int = LEAST_CHARS) -> DataFrame:
     """Remove passages that a document with a smaller id holds too.
 
-    A passage is a run of whole chunks of at least ``least_chars`` characters.
+    A passage has at least ``least_chars`` characters and goes as far as whole
+    words are equal. It is found by a chunk that lies inside it, so the shortest
+    ones can be missed.
     Returns all rows and columns of ``docs`` with shortened texts, and
     ``removed``: the passages' places in the old text as ``start`` and ``end``
     in bytes of UTF-8 (empty where nothing was removed). What repeats only
@@ -86,18 +175,28 @@ def drop_repeated_passages(docs: DataFrame, row_id: str = "doc_id", text: str =
         .select("id", F.posexplode("digests").alias("chunk", "digest"))
     )
     owners = chunks.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    repeats = chunks.join(owners.drop("last"), "digest").where("id > first")
-    repeats = repeats.groupBy("id").agg(F.collect_set("chunk").alias("_chunks")).withColumnRenamed("id", "_id")
+    repeats = settled(
+        chunks.join(owners.drop("last"), "digest")
+        .where("id > first")
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("chunk", "digest", "first")).alias("found"))
+    )
+    outer = repeats.mapInPandas(_outer_chunks, "id long, chunk int, digest long, first long")
+    wanted = outer.groupBy("first").agg(F.collect_set("digest").alias("wanted"))
+    owned = rows.join(wanted, F.col("id") == F.col("first")).select("text", "wanted")
+    around = outer.join(owned.mapInPandas(_surroundings, "digest long, before binary, after binary"), "digest")
+    around = around.groupBy("id").agg(F.collect_list(F.struct("chunk", "before", "after")).alias("_around"))
+    repeats = repeats.join(around, "id", "left").select(F.col("id").alias("_id"), F.col("found.chunk").alias("_chunks"), "_around")
 
     @F.pandas_udf("text string, removed array<struct<start:long,end:long>>")
-    def cut(texts: pd.Series, chunks: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, chunks: pd.Series, around: pd.Series) -> pd.DataFrame:
         out = []
-        for value, which in zip(texts, chunks):
+        for value, which, beside in zip(texts, chunks, around):
             if which is None:
                 out.append((None, None))
                 continue
             data = value.encode()
-            spans = repeated_spans(data, np.asarray(which), least_chars)
+            spans = repeated_spans(data, np.unique(which), [] if beside is None else beside, least_chars)
             edges = [0, *(x for span in spans for x in span), len(data)]
             left = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
             out.append((left.decode(), [{"start": a, "end": b} for a, b in spans]))
@@ -106,7 +205,7 @@ def drop_repeated_passages(docs: DataFrame, row_id: str = "doc_id", text: str =
     joined = docs.join(repeats, F.col(row_id).cast("long") == F.col("_id"), "left")
     affected = F.when(F.col("_id").isNotNull(), F.col(text))
     return (
-        joined.withColumn("_cut", cut(affected, F.col("_chunks")))
+        joined.withColumn("_cut", cut(affected, F.col("_chunks"), F.col("_around")))
         .withColumn(text, F.coalesce("_cut.text", text))
         .withColumn("removed", F.coalesce("_cut.removed", F.expr("cast(array() as array<struct<start:bigint,end:bigint>>)")))
         .select(*(c for c in docs.columns if c != "removed"), "removed")

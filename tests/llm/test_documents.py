@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.llm.chunk_dedup import drop_repeated_passages
+from sluice.llm.chunk_dedup import drop_repeated_passages, extended
 from sluice.llm.jaccard_join import jaccard_groups, tree_links
 from sluice.llm.line_rules import clean_lines
 from sluice.llm.packing import binary_lengths, byte_pair_encoder, pack_binary
@@ -169,6 +169,36 @@ def test_shared_passages_stay_once(docs, texts):
     assert out[86].source == "s0" and out[86].id == "clash"
 
 
+def test_shared_passages_go_to_their_last_word(spark):
+    rng = random.Random(6)
+    rows, own = [], {}
+    for k in range(60):
+        passage = prose(rng, 51)
+        for row in (k, 100 + k):
+            own[row] = [f"a{row}", *prose(rng, 20), f"b{row}"], [f"c{row}", *prose(rng, 20), f"d{row}"]
+            rows.append((row, " ".join(own[row][0] + passage + own[row][1])))
+    out = {r.doc_id: r.text for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(out[k] == text for k, text in rows if k < 100)
+    assert all(out[k].split() == own[k][0] + own[k][1] for k in out if k >= 100)
+
+
+@pytest.mark.parametrize(
+    ("text", "before", "after", "want"),
+    [
+        ("a b same c d", "x b", " c dd", " b same c"),
+        ("b same c", "a bb", " c", " same c"),
+        ("b same c", "ab", " cd", " same"),
+        ("b same c", "a b", " c d", "b same c"),
+        ("é same ü", "è", " ö", " same"),
+    ],
+)
+def test_matches_extend_by_whole_words(text, before, after, want):
+    data = text.encode()
+    at = data.index(b" same")
+    start, end = extended(np.frombuffer(data, np.uint8), at, at + 5, before.encode(), after.encode())
+    assert data[start:end].decode() == want
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up words stand for toxic ones.
     rng = random.Random(2)
