@@ -18,6 +18,7 @@ from sluice.llm.packing import pack_binary
 from sluice.llm.site_lines import drop_site_boilerplate
 from sluice.llm.toxicity import score_toxicity, train_toxicity
 from sluice.llm.vector_links import link_vectors
+from sluice.llm.word_languages import tag_languages, train_languages
 from sluice.plans.tables import table
 
 
@@ -92,3 +93,11 @@ def segment_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "rank", "score", "n_pieces", F.crc32("ids").alias("ids_crc32"),
         F.crc32(decode_pieces(F.col("ids")).cast("binary")).alias("text_crc32"),
     )
+
+
+def tag_document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learnt from the documents with a known one; one in four is kept from training."""
+    docs = table(spark, tables_dir, "documents")
+    kept = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    tagged = tag_languages(docs.select("doc_id", "text"), train_languages(docs.where(~kept)))
+    return tagged.select("doc_id", kept.alias("held_out"), "language.lang_pred", "language.score")
