@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sluice.functions.names import normalize_name_col
 from sluice.operators.order import number_rows
 from sluice.operators.union import union_by_name
+from sluice.operators.runs import value_runs
 from sluice.plans.tables import DOC_BUCKET, DOC_PREFIX, LINE_BUCKET, LINE_PREFIX, table
 from sluice.sources.formats import csv_header_cells, object_items
 from sluice.sources.landing import (
@@ -210,6 +211,23 @@ def discover_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.select("file_key", "format", "column_name", data_type.alias("data_type"))
 
 
+def schema_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each field of a feed, the periods in which its value type stayed the same.
+
+    A feed is the file name without its date and what follows. Objects that
+    lack the field, or have it without any value, neither end nor start a period.
+    """
+    types = discover_schemas(spark, tables_dir).where("data_type != 'null'")
+    landed = table(spark, tables_dir, "landing_files").select("file_key", "landed_at")
+    feed = F.regexp_replace(F.substring_index("file_key", "/", -1), r"(?s)_[0-9]{4}-[0-9]{2}-[0-9]{2}.*", "")
+    field = ["feed", "format", "column_name"]
+    runs = value_runs(types.join(landed, "file_key").withColumn("feed", feed), field, ["landed_at", "file_key"], "data_type")
+    following = F.lead("first.landed_at").over(Window.partitionBy(*field).orderBy("run"))
+    return runs.select(
+        *field, F.col("run").alias("period"), "data_type", F.col("first.landed_at").alias("valid_from"), following.alias("valid_to"), F.col("rows").alias("objects")
+    )
+
+
 def landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed object, how late it arrives against the date in its name.
 

@@ -1,6 +1,8 @@
 """Jobs against their reference SQL, and scans against a brute-force reader."""
 
+import itertools
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +19,7 @@ REFERENCED = [
     (record_jobs.forward_fill_records, record_jobs.FORWARD_FILL_RECORDS_SQL),
     (record_jobs.ordered_clean_records, record_jobs.ORDERED_CLEAN_RECORDS_SQL),
     (record_jobs.unordered_clean_records, record_jobs.UNORDERED_CLEAN_RECORDS_SQL),
+    (record_jobs.cleaning_impact, record_jobs.CLEANING_IMPACT_SQL),
     (record_jobs.profile_divergence_records, record_jobs.PROFILE_DIVERGENCE_RECORDS_SQL),
     (load_jobs.verify_loads, load_jobs.VERIFY_LOAD_SQL),
     (load_jobs.load_difference_rows, load_jobs.LOAD_DIFFERENCE_ROWS_SQL),
@@ -151,3 +154,26 @@ def test_ordered_clean_export_equals_brute_force(spark, tables):
         last = filled
         expected.append((i, *filled))
     assert oracle.spark_rows(profiles.ordered_clean_export(spark, tables)) == oracle.canon(expected)
+
+
+def test_cleaning_impact_adds_up(spark, tables):
+    impact = record_jobs.cleaning_impact(spark, tables)
+    cleaned = record_jobs.ordered_clean_records(spark, tables)
+    nulls = sum(sum(v is None for v in r) for r in cleaned.collect())
+    assert impact.selectExpr("sum(kept)").first()[0] == 9 * cleaned.count()
+    assert impact.selectExpr("sum(missing - filled)").first()[0] == nulls
+    assert impact.where("records < kept OR missing < filled OR filled < from_other_file").isEmpty()
+
+
+def test_schema_periods(spark, tables):
+    landed = {o.file_key: o.landed_at for o in spark.read.parquet(os.path.join(tables, "landing_files.parquet")).collect()}
+    fields = {}
+    for r in landing_jobs.discover_schemas(spark, tables).where("data_type != 'null'").collect():
+        feed = re.split(r"_\d{4}-\d\d-\d\d", r.file_key.rsplit("/", 1)[-1], maxsplit=1)[0]
+        fields.setdefault((feed, r.format, r.column_name), []).append((landed[r.file_key], r.file_key.encode(), r.data_type))
+    expected = []
+    for field, objects in fields.items():
+        runs = [list(run) for _, run in itertools.groupby(sorted(objects), key=lambda o: o[2])]
+        starts = [run[0][0] for run in runs] + [None]
+        expected += [(*field, k + 1, run[0][2], starts[k], starts[k + 1], len(run)) for k, run in enumerate(runs)]
+    assert oracle.spark_rows(landing_jobs.schema_history(spark, tables)) == oracle.canon(expected)
