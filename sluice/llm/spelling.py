@@ -31,7 +31,7 @@ from sluice.llm.state import settled
 WORD = re.compile(rb"[a-z\xC0-\xFF]+")
 
 # Words of a shard on average, words looked up at once, and distinct words that a counting task holds.
-SHARD, BLOCK, HELD = 1 << 15, 1 << 12, 1 << 18
+SHARD, BLOCK, HELD = 1 << 12, 1 << 12, 1 << 18
 # Letters of text cut into words at once.
 STRETCH = 1 << 20
 
