@@ -202,11 +202,11 @@ def drop_repeated_passages(docs: DataFrame, row_id: str = "doc_id", text: str =
             out.append((left.decode(), [{"start": a, "end": b} for a, b in spans]))
         return pd.DataFrame(out, columns=["text", "removed"])
 
-    joined = docs.join(repeats, F.col(row_id).cast("long") == F.col("_id"), "left")
-    affected = F.when(F.col("_id").isNotNull(), F.col(text))
+    # One column holds the whole row, so that no column of the documents can clash with those added here.
+    joined = docs.select(F.struct(*docs.columns).alias("row")).join(repeats, F.col("row")[row_id].cast("long") == F.col("_id"), "left")
+    affected = F.when(F.col("_id").isNotNull(), F.col("row")[text])
+    kept = [F.coalesce("_cut.text", F.col("row")[c]).alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns if c != "removed"]
     return (
         joined.withColumn("_cut", cut(affected, F.col("_chunks"), F.col("_around")))
-        .withColumn(text, F.coalesce("_cut.text", text))
-        .withColumn("removed", F.coalesce("_cut.removed", F.expr("cast(array() as array<struct<start:bigint,end:bigint>>)")))
-        .select(*(c for c in docs.columns if c != "removed"), "removed")
+        .select(*kept, F.coalesce("_cut.removed", F.expr("cast(array() as array<struct<start:bigint,end:bigint>>)")).alias("removed"))
     )

@@ -131,8 +131,8 @@ def train_toxicity(
     return ToxicityModel(slots, weights, float(bias))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """Add ``score``: how likely each whole text is toxic, from 0 to 1. Null and empty texts get the bias alone."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "score") -> DataFrame:
+    """Add ``out``, replacing a column of that name: how likely each whole text is toxic, from 0 to 1. Null and empty texts get the bias alone."""
     wanted = np.zeros(1 << BITS, bool)
     wanted[model.slots] = True
     weights = np.zeros(1 << BITS)
@@ -148,4 +148,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
             out.append(1 / (1 + np.exp(-np.clip(sums, -30, 30))))
         return pa.array(np.concatenate(out) if out else np.zeros(0))
 
-    return docs.withColumn("score", score(F.col(text).cast("string")))
+    return docs.withColumn(out, score(F.col(text).cast("string")))

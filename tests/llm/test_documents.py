@@ -169,6 +169,14 @@ def test_shared_passages_stay_once(docs, texts):
     assert out[86].source == "s0" and out[86].id == "clash"
 
 
+def test_columns_of_any_name_pass_the_passage_filter(spark):
+    passage = " ".join(f"word{k}" for k in range(60))
+    rows = [(1, passage, 7, "x"), (2, f"{passage} and more", 8, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id long, _chunks string")
+    out = drop_repeated_passages(docs).orderBy("doc_id").collect()
+    assert [(r.text.strip(), r._id, r._chunks) for r in out] == [(passage, 7, "x"), ("and more", 8, "y")]
+
+
 def test_shared_passages_go_to_their_last_word(spark):
     rng = random.Random(6)
     rows, own = [], {}
