@@ -27,9 +27,12 @@ def _with_text_of(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a classifier trained on the labels finds toxic go."""
+    """Documents that a classifier trained on the labels finds toxic go; without labels of both kinds all stay."""
     model = train_toxicity(docs, table(spark, sf_dir, "labels"))
-    return score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
+    if not len(model.slots):
+        return docs
+    score = "score_" + "_".join(docs.columns)
+    return score_toxicity(docs, model, out=score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +52,8 @@ def drop_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences whose lengths are powers of two, none across documents."""
-    return pack_binary(docs)
+    """Token sequences whose lengths are powers of two, none across documents; documents without text have none."""
+    return pack_binary(docs.where("text != ''"))
 
 
 STAGES = [
