@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.sinks.files import EMPTY_MARK, READ_OPTIONS, empty_marks_to_text
+from sluice.sinks.files import READ_OPTIONS, empty_marks_to_text
 from sluice.sources.objects import decode_path
 
 # The rest of a quoted value up to its closing quote; a doubled quote belongs to the value.
