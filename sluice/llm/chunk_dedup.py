@@ -9,11 +9,12 @@ the text around the same chunk in the document that owns it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ CUT_EVERY = 5
 LEAST_CHARS = 80
 # Matches are extended from chunks of at least this many bytes; most shorter ones are common phrases, owned by unrelated texts.
 SOLID_BYTES = 20
+# Keys over which the matches of a very common chunk are dealt.
+HOT_PARTS = 64
 
 
 def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,45 +71,71 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("id"), lists], ["id", "digests"])
 
 
-def _runs(chunks: np.ndarray) -> list[np.ndarray]:
-    """Sorted chunk numbers, split where one is missing."""
-    return np.split(chunks, np.flatnonzero(np.diff(chunks) > 1) + 1)
+def _lists(rows: np.ndarray, size: int, **fields: np.ndarray) -> pa.ListArray:
+    """One list of structs for each of ``size`` rows; ``rows`` says, in order, whose each element is."""
+    offsets = np.searchsorted(rows, np.arange(size + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([pa.array(x) for x in fields.values()], list(fields)))
 
 
-def _outer_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The two outermost solid chunks on both sides of each run; the second is for when the first is a chance match."""
-    for batch in batches:
-        out = []
-        for row, found in zip(batch["id"], batch["found"]):
-            by_chunk = {x["chunk"]: x for x in found}
-            for run in _runs(np.array(sorted(by_chunk))):
-                solid = [k for k in run.tolist() if by_chunk[k]["digest"] & 1]
-                out += [(row, k, by_chunk[k]["digest"], by_chunk[k]["first"]) for k in {*solid[:2], *solid[-2:]}]
-        yield pd.DataFrame(out, columns=["id", "chunk", "digest", "first"])
+def _matched_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The repeated chunks of each row as runs, with the two outermost solid chunks on both sides of each run.
 
-
-def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    The second is for when the first is a chance match.
+    """
+    for batch in batches:
+        found = batch.column("found")
+        flat, size = found.flatten(), batch.num_rows
+        row = np.repeat(np.arange(size), pc.list_value_length(found).to_numpy(zero_copy_only=False))
+        chunk, digest, first = (pc.struct_field(flat, x).to_numpy(zero_copy_only=False) for x in ("chunk", "digest", "first"))
+        # Sorted, and each chunk once: rows that share an id also share its chunk numbers.
+        places = np.unique(row * (1 << 32) + chunk, return_index=True)[1]
+        row, chunk, digest, first = row[places], chunk[places], digest[places], first[places]
+        begins = np.append(True, (np.diff(chunk) != 1) | (np.diff(row) != 0))[: len(row)]
+        low = np.flatnonzero(begins)
+        runs = _lists(row[low], size, start=chunk[low], end=chunk[np.append(low[1:], len(row))[: len(low)] - 1])
+        solid = np.flatnonzero(digest & 1)
+        run, place = np.cumsum(begins)[solid], np.arange(len(solid))
+        edge = (place - np.searchsorted(run, run) < 2) | (np.searchsorted(run, run, "right") - place <= 2)
+        k = solid[edge]
+        outer = _lists(row[k], size, chunk=chunk[k], digest=digest[k], first=first[k])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), runs, outer], ["id", "runs", "outer"])
+
+
+def _surroundings(text: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The text on both sides of each wanted chunk, up to and with the second solid chunk.
 
     If a passage went on beyond that, those chunks would match by themselves.
-    A chunk that a text repeats is taken at its first and last place.
+    A chunk that a text repeats is taken at its first and last place. ``text``
+    is the field of column ``row`` with the document's text.
     """
-    for batch in batches:
-        out = []
-        for value, wanted in zip(batch["text"], batch["wanted"]):
-            text = value.encode()
-            data = np.frombuffer(text, np.uint8)
-            starts, _ = chunk_starts(data, np.array([0, len(data)]))
-            digests, edges = _chunk_digests(data, starts), np.append(starts, len(data))
-            solid = np.flatnonzero(digests & 1)
-            for digest in wanted:
-                places = np.flatnonzero(digests == digest)
-                for k in {*places[:1].tolist(), *places[-1:].tolist()}:
-                    at = int(np.searchsorted(solid, k))
-                    low = edges[solid[at - 2]] if at >= 2 else 0
-                    high = edges[solid[at + 2] + 1] if at + 2 < len(solid) else len(data)
-                    out.append((digest, text[low : edges[k]], text[edges[k + 1] : high]))
-        yield pd.DataFrame(out, columns=["digest", "before", "after"])
+
+    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pc.struct_field(batch.column("row"), text)
+            for k, wanted in enumerate(batch.column("wanted")):
+                found = _around_chunks((texts[k].as_py() or "").encode(), np.array(wanted.as_py()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x, t) for x, t in zip(found, (pa.int64(), pa.binary(), pa.binary()))], ["digest", "before", "after"]
+                )
+
+    return around
+
+
+def _around_chunks(text: bytes, wanted: np.ndarray) -> tuple[list[int], list[bytes], list[bytes]]:
+    data = np.frombuffer(text, np.uint8)
+    starts, _ = chunk_starts(data, np.array([0, len(data)]))
+    digests, edges = _chunk_digests(data, starts), np.append(starts, len(data))
+    solid = np.flatnonzero(digests & 1)
+    found = [], [], []
+    for digest in wanted:
+        places = np.flatnonzero(digests == digest)
+        for k in {*places[:1].tolist(), *places[-1:].tolist()}:
+            at = int(np.searchsorted(solid, k))
+            low = edges[solid[at - 2]] if at >= 2 else 0
+            high = edges[solid[at + 2] + 1] if at + 2 < len(solid) else len(data)
+            for column, value in zip(found, (int(digest), text[low : edges[k]], text[edges[k + 1] : high])):
+                column.append(value)
+    return found
 
 
 def _common(a: np.ndarray, b: np.ndarray) -> int:
@@ -131,18 +160,23 @@ def extended(data: np.ndarray, start: int, end: int, before: bytes, after: bytes
     return start - n, end + m
 
 
-def repeated_spans(text: bytes, chunks: np.ndarray, around: list[dict], least: int) -> list[tuple[int, int]]:
+def repeated_spans(text: bytes, runs: list[dict], around: list[dict], least: int) -> list[tuple[int, int]]:
     """Byte ranges of ``text`` that repeat, without those under ``least`` characters.
 
-    ``chunks`` are the numbers of repeated chunks, and ``around`` has the text
-    ``before`` and ``after`` some of them (``chunk``) in their owners.
+    ``runs`` are the first and last numbers of neighbouring repeated chunks
+    (``start``, ``end``), and ``around`` has the text ``before`` and ``after``
+    some of these chunks (``chunk``) in their owners.
     """
     data = np.frombuffer(text, np.uint8)
     starts, _ = chunk_starts(data, np.array([0, len(data)]))
     edges = np.append(starts, len(data))
     enough = lambda span: (data[span[0] : span[1]] & 0xC0 != 0x80).sum() >= least
-    spans = [(int(edges[run[0]]), int(edges[run[-1] + 1])) for run in _runs(np.sort(chunks))]
-    matches = [extended(data, int(edges[x["chunk"]]), int(edges[x["chunk"] + 1]), x["before"], x["after"]) for x in around]
+    spans = [(int(edges[run["start"]]), int(edges[run["end"] + 1])) for run in runs if run["end"] < len(starts)]
+    matches = [
+        extended(data, int(edges[x["chunk"]]), int(edges[x["chunk"] + 1]), x["before"], x["after"])
+        for x in around
+        if x["chunk"] < len(starts)
+    ]
     long = [span for span in spans if enough(span)]
     # Beside a run that is long enough, shorter matches that reach over its edge count too.
     long += [m for m in matches if enough(m) or any(m[0] < b and a < m[1] for a, b in long)]
@@ -174,39 +208,60 @@ def drop_repeated_passages(docs: DataFrame, row_id: str = "doc_id", text: str =
         .mapInArrow(_digests, "id long, digests array<long>")
         .select("id", F.posexplode("digests").alias("chunk", "digest"))
     )
-    owners = chunks.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    repeats = settled(
-        chunks.join(owners.drop("last"), "digest")
+    owners = settled(
+        chunks.groupBy("digest")
+        .agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"))
+        .where("first < last")
+        .drop("last")
+    )
+    # Fewer than HOT_PARTS chunks can each have over one in HOT_PARTS of all matches: these are dealt over as many keys.
+    matches = owners.agg(F.sum("n").alias("all"))
+    hot = owners.join(F.broadcast(matches), F.col("n") * HOT_PARTS > F.col("all")).select("digest", F.lit(HOT_PARTS).alias("parts"))
+    parts = F.coalesce("parts", F.lit(1))
+    key = F.when(F.col("parts").isNull(), F.col("digest")).otherwise(F.xxhash64("digest", "part")).alias("key")
+    dealt = owners.join(F.broadcast(hot), "digest", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    found = (
+        chunks.join(F.broadcast(hot), "digest", "left")
+        .withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
+        .select("id", "chunk", key)
+        .join(dealt.select(key, "digest", "first"), "key")
         .where("id > first")
         .groupBy("id")
         .agg(F.collect_list(F.struct("chunk", "digest", "first")).alias("found"))
     )
-    outer = repeats.mapInPandas(_outer_chunks, "id long, chunk int, digest long, first long")
+    repeats = settled(
+        found.mapInArrow(
+            _matched_runs, "id long, runs array<struct<start:int,end:int>>, outer array<struct<chunk:int,digest:long,first:long>>"
+        )
+    ).withColumn("_id", F.col("id").cast("string"))
+    outer = repeats.select("_id", F.inline("outer"))
     wanted = outer.groupBy("first").agg(F.collect_set("digest").alias("wanted"))
-    owned = rows.join(wanted, F.col("id") == F.col("first")).select("text", "wanted")
-    around = outer.join(owned.mapInPandas(_surroundings, "digest long, before binary, after binary"), "digest")
-    around = around.groupBy("id").agg(F.collect_list(F.struct("chunk", "before", "after")).alias("_around"))
-    repeats = repeats.join(around, "id", "left").select(F.col("id").alias("_id"), F.col("found.chunk").alias("_chunks"), "_around")
+    # Both joins with the documents take the same columns by the same key, which is never null: so Spark shuffles the texts
+    # once and reads them twice. One column holds the whole row, so that no column of the documents can clash.
+    placed = docs.select(F.coalesce(F.col(row_id).cast("long").cast("string"), F.lit("")).alias("_id"), F.struct(*docs.columns).alias("row"))
+    owned = placed.join(wanted.select(F.col("first").cast("string").alias("_id"), "wanted"), "_id")
+    around = outer.join(owned.mapInArrow(_surroundings(text), "digest long, before binary, after binary"), "digest")
+    around = around.groupBy("_id").agg(F.collect_list(F.struct("chunk", "before", "after")).alias("_around"))
+    repeats = repeats.join(around, "_id", "left").select("_id", F.col("runs").alias("_runs"), "_around")
 
     @F.pandas_udf("text string, removed array<struct<start:long,end:long>>")
-    def cut(texts: pd.Series, chunks: pd.Series, around: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, runs: pd.Series, around: pd.Series) -> pd.DataFrame:
         out = []
-        for value, which, beside in zip(texts, chunks, around):
-            if which is None:
+        for value, which, beside in zip(texts, runs, around):
+            if which is None or value is None:
                 out.append((None, None))
                 continue
             data = value.encode()
-            spans = repeated_spans(data, np.unique(which), [] if beside is None else beside, least_chars)
+            spans = repeated_spans(data, which, [] if beside is None else beside, least_chars)
             edges = [0, *(x for span in spans for x in span), len(data)]
             left = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
             out.append((left.decode(), [{"start": a, "end": b} for a, b in spans]))
         return pd.DataFrame(out, columns=["text", "removed"])
 
-    # One column holds the whole row, so that no column of the documents can clash with those added here.
-    joined = docs.select(F.struct(*docs.columns).alias("row")).join(repeats, F.col("row")[row_id].cast("long") == F.col("_id"), "left")
-    affected = F.when(F.col("_id").isNotNull(), F.col("row")[text])
+    joined = placed.join(repeats, "_id", "left")
+    affected = F.when(F.col("_runs").isNotNull(), F.col("row")[text])
     kept = [F.coalesce("_cut.text", F.col("row")[c]).alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns if c != "removed"]
     return (
-        joined.withColumn("_cut", cut(affected, F.col("_chunks"), F.col("_around")))
+        joined.withColumn("_cut", cut(affected, F.col("_runs"), F.col("_around")))
         .select(*kept, F.coalesce("_cut.removed", F.expr("cast(array() as array<struct<start:bigint,end:bigint>>)")).alias("removed"))
     )

@@ -177,6 +177,13 @@ def test_columns_of_any_name_pass_the_passage_filter(spark):
     assert [(r.text.strip(), r._id, r._chunks) for r in out] == [(passage, 7, "x"), ("and more", 8, "y")]
 
 
+def test_rows_that_share_an_id_pass_the_passage_filter(spark):
+    passage = " ".join(f"word{k}" for k in range(60))
+    rows = [(1, passage), (2, f"{passage} and more"), (2, "short"), (2, None), (None, passage), (None, None)]
+    out = drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(out) == 6 and {"short", None, passage} <= {r.text for r in out}
+
+
 def test_shared_passages_go_to_their_last_word(spark):
     rng = random.Random(6)
     rows, own = [], {}
