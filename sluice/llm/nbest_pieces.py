@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import heapq
+import math
 import os
 import re
 import struct
@@ -28,6 +29,8 @@ from sluice.llm.words import slices, text_bytes
 SPACE = "▁"
 # Words whose segmentations a worker remembers in each of two generations.
 REMEMBERED = 100_000
+# The piece of merge r counts as likely as 1 / (r + MERGE_SHIFT), as word frequencies fall with their rank.
+MERGE_SHIFT = 100
 LETTER = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]")
 
 
@@ -57,7 +60,10 @@ class PieceLattice:
                 self.spelling[k] = piece.encode()
                 if " " not in piece[1:] and "\n" not in piece:
                     pieces[piece] = (k, model.get_score(k))
-        # Pieces that are only for emergencies have scores far below their ranks.
+        # Some vocabularies number their pieces by merge, 0, -1, -2 and on, instead of giving log probabilities.
+        if all(score == int(score) for _, score in pieces.values()):
+            pieces = {piece: (k, -math.log(MERGE_SHIFT - score) if score > -1e8 else score) for piece, (k, score) in pieces.items()}
+        # Pieces that are only for emergencies have scores far below the others.
         self.unknown = min(score for _, score in pieces.values() if score > -1e8) - 10.0
         # Every beginning of a piece is in here, so a search knows when to stop.
         self.prefixes = {piece[:n]: None for piece in pieces for n in range(1, len(piece))} | pieces

@@ -6,6 +6,8 @@ import itertools
 import os
 
 import numpy as np
+import pyarrow.parquet as pq
+import sentencepiece
 from pyspark.sql import functions as F
 
 from sluice.llm.host_reputation import judge_pages
@@ -95,3 +97,16 @@ def test_nbest_segmentations(spark):
     found = encode_nbest(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), n=3)
     rows = found.select("doc_id", "rank", "score", decode_pieces(F.col("ids")).alias("text")).collect()
     assert {r.doc_id for r in rows} == set(texts) and all(r.text == (texts[r.doc_id] or "") for r in rows)
+
+
+def test_best_segmentation_has_about_as_many_pieces_as_the_model_gives():
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    docs = pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"), columns=["text"])
+    segment, ours, theirs = TextSegmenter(piece_lattice(model_file), 1), 0, 0
+    for text in filter(None, docs.column("text").to_pylist()[:100]):
+        ours += len(segment(text)[0][1]) // 4
+        theirs += len(model.encode(text))
+    assert 0.97 * theirs <= ours <= 1.03 * theirs
+    # One word is one piece, not many short ones.
+    assert len(segment("international")[0][1]) == 4
