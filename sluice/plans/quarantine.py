@@ -9,8 +9,7 @@ from sluice.functions.missing import null_missing_tokens
 from sluice.functions.units import inches_to_meters, json_number_to_double, pounds_to_kilograms
 from sluice.plans.open_load import field, record_fields
 from sluice.plans.tables import DOC_BUCKET, DOC_PREFIX, LINE_BUCKET, LINE_PREFIX, table
-from sluice.session import local_database_url, work_dir
-from sluice.sinks.jdbc import write_table
+from sluice.session import work_dir
 from sluice.sources.landing import PEOPLE_FIELDS, document_records, line_records, select_document_objects, select_line_objects
 
 MEASURES = ("height_in", "weight_lb")
@@ -30,9 +29,9 @@ def fault(value: Column) -> Column:
 
 
 def checked_records(records: DataFrame) -> DataFrame:
-    """Raw records with the people fields as text, all fields as JSON, and ``faults``: one entry per wrong measure."""
+    """Raw records with the people fields as text, all ``fields`` as sent, and ``faults``: one entry per wrong measure."""
     pairs = F.zip_with("names", "values", lambda n, v: F.struct(n.alias("name"), v.alias("value")))
-    named = records.select("file_key", "row_no", F.to_json(pairs).alias("fields"), record_fields(F.col("names"), F.col("values")).alias("named"))
+    named = records.select("file_key", "row_no", pairs.alias("fields"), record_fields(F.col("names"), F.col("values")).alias("named"))
     fields = named.select("file_key", "row_no", "fields", *[field(F.col("named"), f).alias(f) for f in PEOPLE_FIELDS])
     faults = F.array(*[F.struct(F.lit(m).alias("column_name"), F.col(m).alias("value"), fault(F.col(m)).alias("reason")) for m in MEASURES])
     return fields.withColumn("faults", F.filter(faults, lambda x: x["reason"].isNotNull()))
@@ -48,23 +47,29 @@ def sound_records(checked: DataFrame) -> DataFrame:
 
 
 def quarantined_records(checked: DataFrame) -> DataFrame:
-    """Records with a fault: every field as it was sent, and the faults, both as JSON."""
-    return checked.where(F.size("faults") > 0).select("file_key", "row_no", "fields", F.to_json("faults").alias("faults"))
+    """Records with a fault: every field as it was sent, and the faults."""
+    return checked.where(F.size("faults") > 0).select("file_key", "row_no", "fields", "faults")
 
 
-def quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_checked(checked: DataFrame, folder: str) -> None:
+    """Replace the Parquet tables ``sound_records`` and ``quarantined_records`` in ``folder``."""
+    sound_records(checked).write.mode("overwrite").parquet(f"{folder}/{SOUND_TABLE}")
+    quarantined_records(checked).write.mode("overwrite").parquet(f"{folder}/{QUARANTINE_TABLE}")
+
+
+def quarantine_load(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Load both landing buckets' sound records into one table and the others into a quarantine table.
 
-    Each run replaces both tables. Returns one row per wrong measure, for the
-    senders. The files are parsed once, into the shared work folder, so both
-    tables come from the same records even if executors are lost.
+    Both tables lie in ``folder`` (default: a new one below the shared work
+    folder), and a run replaces those of the run before. Returns one row per
+    wrong measure, for the senders. The files are parsed once, into the work
+    folder, so both tables come from the same records even if executors are lost.
     """
     objects = table(spark, tables_dir, "landing_files")
     lines = line_records(select_line_objects(objects.where(F.col("bucket") == LINE_BUCKET), LINE_PREFIX))
     documents = document_records(select_document_objects(objects.where(F.col("bucket") == DOC_BUCKET), DOC_PREFIX))
-    folder = f"{work_dir(spark, 'quarantine_load')}/checked"
-    checked_records(lines.unionByName(documents)).write.parquet(folder)
-    checked = spark.read.parquet(folder)
-    write_table(sound_records(checked), local_database_url(spark), SOUND_TABLE)
-    write_table(quarantined_records(checked), local_database_url(spark), QUARANTINE_TABLE)
+    work = work_dir(spark, "quarantine_load")
+    checked_records(lines.unionByName(documents)).write.parquet(f"{work}/checked")
+    checked = spark.read.parquet(f"{work}/checked")
+    write_checked(checked, folder or work)
     return checked.select("file_key", "row_no", F.inline("faults"))
