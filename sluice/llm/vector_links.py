@@ -3,13 +3,15 @@
 A vector is rotated at random three times over by random signs and a fast
 Hadamard transform; the axis it then lies closest to, with its sign, is a hash.
 ``DEPTH`` hashes form a bucket's name, and there are ``TABLES`` sets of buckets.
-Each vector enters its own bucket and the next most likely ones. Only vectors
-in a common bucket are compared, each two of them once.
+Each vector enters its own bucket and the next most likely ones. Vectors in a
+common bucket are compared to find the groups that links connect; within each
+group, every two vectors are then compared once to count the links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,6 +26,11 @@ from sluice.llm.state import settled
 TABLES, DEPTH, PROBES = 16, 3, 3
 BLOCK_VECTORS = 1500
 
+# Small blocks are compared together, about this many rows in one task's group.
+POOL_ROWS = 20_000
+# Cosines computed at once.
+CELLS = 1 << 21
+
 
 def hadamard(x: np.ndarray) -> np.ndarray:
     """Walsh-Hadamard transform of each row; the row length is a power of two."""
@@ -35,11 +42,12 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt(width)
 
 
-def rotate(x: np.ndarray, seed: int) -> np.ndarray:
-    """A pseudo-random rotation: random signs and a Hadamard transform, three times."""
-    signs = np.random.default_rng(seed).choice([-1.0, 1.0], (3, x.shape[1]))
-    for s in signs:
-        x = hadamard(x * s)
+@lru_cache(maxsize=TABLES * DEPTH)
+def rotation(width: int, seed: int) -> np.ndarray:
+    """A pseudo-random rotation as a matrix: random signs and a Hadamard transform, three times."""
+    x = np.eye(width)
+    for signs in np.random.default_rng(seed).choice([-1.0, 1.0], (3, width)):
+        x = hadamard(x * signs)
     return x
 
 
@@ -52,7 +60,7 @@ def bucket_codes(x: np.ndarray, table: int) -> np.ndarray:
     width = x.shape[1]
     best, runner_up, gaps = [], [], []
     for d in range(DEPTH):
-        turned = rotate(x, table * DEPTH + d)
+        turned = x @ rotation(width, table * DEPTH + d)
         two = np.argpartition(-np.abs(turned), 1, axis=1)[:, :2]
         size = np.abs(np.take_along_axis(turned, two, 1))
         order = np.argsort(-size, axis=1, kind="stable")
@@ -79,28 +87,37 @@ def _buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"id": rows["id"], "codes": list(codes)})
 
 
-def block_links(x: np.ndarray, codes: np.ndarray, here: int, parts: np.ndarray, least: float) -> np.ndarray:
-    """Which rows are linked and have ``here`` as their first common bucket.
+def near_blocks(rows: pd.DataFrame, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Compare the vectors of each block; blocks of the same size are compared together.
 
-    Rows meet again in every bucket they share; counting a pair only in the
-    first, by the order of ``codes``' values, counts it once without gathering pairs.
+    ``rows`` has ``block``, ``vector``, and ``part``, ``left`` and ``right`` as in
+    ``comparison_blocks``. Yields positions in ``rows``, one line for each block,
+    and which two of a line are near.
     """
-    near = x @ x.T >= least
-    np.fill_diagonal(near, False)
-    if parts.min() != parts.max():
-        near &= parts[:, None] != parts
-    a, b = np.nonzero(np.triu(near))
-    for k in range(0, len(a), 20_000):
-        p, q = a[k : k + 20_000], b[k : k + 20_000]
-        earlier = np.zeros(len(p), bool)
-        for table in np.split(np.arange(codes.shape[1]), TABLES):
-            ours, theirs = codes[p][:, table], codes[q][:, table]
-            same = (ours[:, :, None] == theirs[:, None, :]) & (ours[:, :, None] < here)
-            earlier |= same.any((1, 2))
-            if ours.size and ours.min() > here:
-                break
-        near[p[earlier], q[earlier]] = near[q[earlier], p[earlier]] = False
-    return near
+    for _, of_length in rows.groupby(rows["vector"].map(len)).indices.items():
+        x = np.stack(rows["vector"].to_numpy()[of_length])
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        block = rows["block"].to_numpy()[of_length]
+        part = rows["part"].to_numpy()[of_length]
+        whole = (rows["left"] == rows["right"]).to_numpy()[of_length]
+        order = np.argsort(block, kind="stable")
+        starts = np.flatnonzero(np.r_[True, np.diff(block[order]) != 0])
+        sizes = np.diff(np.r_[starts, len(order)])
+        for size in np.unique(sizes[sizes > 1]):
+            alike = starts[sizes == size]
+            for some in np.array_split(alike, len(alike) * size**2 // CELLS + 1):
+                if len(some):
+                    at = order[some[:, None] + np.arange(size)]
+                    near = x[at] @ x[at].transpose(0, 2, 1) >= least
+                    near &= whole[at][:, :, None] | (part[at][:, :, None] != part[at][:, None, :])
+                    near[:, np.arange(size), np.arange(size)] = False
+                    yield of_length[at], near
+
+
+def _pooled(rows: DataFrame, group: str, n_pools: int) -> DataFrame:
+    """Deal the rows of each group to blocks, and the blocks to pools; those between slices of a large group stay apart."""
+    blocks = comparison_blocks(rows, group, "id", BLOCK_VECTORS).withColumn("block", F.xxhash64(group, "left", "right"))
+    return blocks.withColumn("pool", F.when(F.col("right") > 0, F.col("block")).otherwise(F.pmod("block", F.lit(n_pools))))
 
 
 def link_vectors(
@@ -125,31 +142,34 @@ def link_vectors(
     classes = settled(signed.where("vector is not null").groupBy(*same).agg(F.min("id").alias("class"), F.count("*").alias("copies")))
     coded = settled(classes.select(F.col("class").alias("id"), "vector").mapInPandas(_buckets, "id long, codes array<long>"))
     keyed = coded.select("id", F.explode("codes").alias("code")).join(classes.select(F.col("class").alias("id"), "label"), "id")
-    keyed = keyed.withColumn("bucket", F.struct("label", "code"))
-    blocks = comparison_blocks(keyed.select("id", "bucket"), "bucket", "id", BLOCK_VECTORS)
-    blocks = blocks.join(coded, "id").join(classes.select(F.col("class").alias("id"), "vector", "copies"), "id")
-
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, rows in block.groupby(block["vector"].map(len)):
-            x = np.stack(rows["vector"])
-            x /= np.linalg.norm(x, axis=1, keepdims=True)
-            here = rows["bucket"].iloc[0]["code"]
-            near = block_links(x, np.stack(rows["codes"]), here, rows["part"].to_numpy(), least_cosine)
-            group = np.arange(len(x))
+    keyed = keyed.select("id", F.struct("label", "code").alias("bucket"))
+    n_pools = coded.count() * TABLES * PROBES // POOL_ROWS + 1
+    held = classes.select(F.col("class").alias("id"), "vector", "copies")
+
+    def connect(pool: pd.DataFrame) -> pd.DataFrame:
+        ids, found = pool["id"].to_numpy(), [np.zeros((0, 2), np.int64)]
+        for at, near in near_blocks(pool, least_cosine):
+            group = np.tile(np.arange(at.shape[1]), (len(at), 1))
             while True:
-                least = np.where(near, group, len(x)).min(axis=1)
-                if (least >= group).all():
+                least = np.minimum(group, np.where(near, group[:, None, :], at.shape[1]).min(axis=2))
+                if (least == group).all():
                     break
-                group = np.minimum(group, least)
-            ids = rows["id"].to_numpy()
-            linked = near.any(axis=1)
-            found.append(pd.DataFrame({"id": ids, "other": ids[group], "links": near @ rows["copies"].to_numpy()})[linked])
-        return pd.concat(found)
-
-    found = settled(blocks.groupBy("bucket", "left", "right").applyInPandas(compare, "id long, other long, links long"))
-    groups = components(found.select("id", "other"))
-    counts = found.groupBy("id").agg(F.sum("links").alias("links"))
+                group = least
+            linked = group != np.arange(at.shape[1])
+            found.append(np.column_stack([ids[at][linked], ids[np.take_along_axis(at, group, 1)][linked]]))
+        return pd.DataFrame(np.concatenate(found), columns=["id", "other"]).drop_duplicates()
+
+    def count(pool: pd.DataFrame) -> pd.DataFrame:
+        links, copies = np.zeros(len(pool), np.int64), pool["copies"].to_numpy()
+        for at, near in near_blocks(pool, least_cosine):
+            links[at] = (near * copies[at][:, None, :]).sum(axis=2)
+        return pd.DataFrame({"id": pool["id"], "links": links})
+
+    buckets = _pooled(keyed, "bucket", n_pools).drop("bucket").join(held.drop("copies"), "id")
+    groups = components(buckets.groupBy("pool").applyInPandas(connect, "id long, other long"))
+    members = groups.union(groups.select("component", "component").distinct()).toDF("id", "component")
+    grouped = _pooled(members, "component", n_pools).join(held, "id")
+    counts = grouped.groupBy("pool").applyInPandas(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
     known = (
         classes.join(counts.withColumnRenamed("id", "class"), "class", "left")
         .join(groups.withColumnRenamed("node", "class"), "class", "left")

@@ -6,6 +6,7 @@ import itertools
 import os
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import sentencepiece
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from sluice.llm.host_reputation import judge_pages
 from sluice.llm.nbest_pieces import TextSegmenter, decode_pieces, encode_nbest, piece_lattice
 from sluice.llm.reply_trees import chat_digests, format_branches, read_loss_text, read_turns
-from sluice.llm.vector_links import link_vectors
+from sluice.llm.vector_links import link_vectors, near_blocks
 
 
 def test_vector_links_match_all_pairs(spark):
@@ -39,6 +40,15 @@ def test_vector_links_match_all_pairs(spark):
     assert all((out[k].n_links, out[k].component_id, out[k].kept) == (0, k, True) for k, _, _ in odd)
 
 
+def test_small_blocks_of_vectors_are_compared_together():
+    x = np.random.default_rng(4).normal(size=(3000, 8))
+    x[1::3] = 2 * x[::3]
+    rows = pd.DataFrame({"block": np.arange(3000) // 3 * 7, "vector": list(x), "part": 0, "left": 0, "right": 0}).sample(frac=1, random_state=5)
+    ((at, near),) = near_blocks(rows, 0.999)
+    found = {tuple(sorted(rows.index[at[k, [i, j]]])) for k, i, j in zip(*np.nonzero(near))}
+    assert found == {(k, k + 1) for k in range(0, 3000, 3)}
+
+
 def test_pages_by_rule_and_reputation(spark):
     rules = {"com/": "allow", "bad.com/x/": "block"}
     pages = [(k, f"http://spam.example.org/{k}") for k in range(60)] + [(100 + k, f"http://ok{k}.example.net/{k}") for k in range(60)]
