@@ -4,10 +4,12 @@ Two documents link when their sets' Jaccard similarity reaches a threshold;
 a group is everything reachable over links. The steps:
 
 1. Documents with equal sets become one class, so copies cost one row each.
-2. Classes that share a pair of min-hash values in one of ``BANDS`` bands may
-   link. Two sets at similarity 0.75 share none with probability
-   ``(1 - 0.75 ** 2) ** 20``, about 7 in 100 million. Connected classes form a
-   neighbourhood, and only neighbourhoods are read again.
+2. Classes that share all ``ROWS`` min-hash values of one of ``BANDS`` bands may
+   link. Two sets at similarity 0.75 share no band with probability
+   ``(1 - 0.75 ** 5) ** 60``, about 9 in 100 million; at 0.2 they share one
+   with probability 0.02, so sets that are only somewhat alike don't form
+   chains. Connected classes form a neighbourhood, and only neighbourhoods are
+   read again.
 3. Each neighbourhood is joined with itself by a pair of signature trees
    (``tree_links``) on exact sets. Neighbourhoods beyond a size are cut into
    blocks, every two of which meet in one task.
@@ -28,7 +30,7 @@ from sluice.llm.components import components
 from sluice.llm.state import settled
 from sluice.llm.words import mix, series, shingle_sets, slices
 
-BANDS, ROWS = 20, 2
+BANDS, ROWS = 60, 5
 LEAF, FANOUT = 16, 8
 
 # A comparison task holds two blocks, each of about this many classes or characters at most.
@@ -132,29 +134,38 @@ def tree_links(sets: list[np.ndarray], percent: int, parts: np.ndarray | None =
     return group
 
 
+_FACTORS = (series(BANDS * ROWS, 11) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+_BANDS = series(BANDS, 12)
+
+
+def band_keys(sets: list[np.ndarray]) -> np.ndarray:
+    """One key for each set and band; sets with equal least values throughout a band have the same key."""
+    least = np.zeros((len(sets), BANDS * ROWS), np.uint32)
+    for k, members in enumerate(sets):
+        if len(members):
+            short = (members >> np.uint64(32)).astype(np.uint32)
+            least[k] = np.min([(short[m : m + 128, None] * _FACTORS).min(axis=0) for m in range(0, len(short), 128)], axis=0)
+    keys = np.zeros((len(sets), BANDS), np.uint64)
+    for row in range(ROWS):
+        keys = mix(keys + least[:, row::ROWS])
+    return mix(keys + _BANDS)
+
+
 def _signatures(width: int):
     """Per document: size and digest of its set, and one key for each band."""
-    factors = series(BANDS * ROWS, 11)
-    bands = series(BANDS, 12)
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, "text"):
                 sets = shingle_sets(batch.column("text"), width)
-                keys = np.zeros((len(sets), BANDS), np.uint64)
-                digests = np.zeros((len(sets), 2), np.uint64)
-                for k, members in enumerate(sets):
-                    if len(members):
-                        least = np.min([(p[:, None] * factors).min(axis=0) for p in np.array_split(members, len(members) // 4096 + 1)], axis=0)
-                        keys[k] = mix(mix(least[::2]) + least[1::2]) + bands
-                        digests[k] = members.sum(), mix(members).sum()
-                keys = mix(keys).view(np.int64)
+                digests = np.array([(members.sum(), mix(members).sum()) for members in sets], np.uint64).view(np.int64)
+                keys = band_keys(sets).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("id"),
                         pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array(digests[:, 0].view(np.int64)),
-                        pa.array(digests[:, 1].view(np.int64)),
+                        pa.array(digests[:, 0]),
+                        pa.array(digests[:, 1]),
                         pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, np.int32), keys.ravel()),
                     ],
                     ["id", "n_shingles", "digest", "digest2", "keys"],
@@ -182,9 +193,9 @@ def jaccard_groups(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
     same = ["n_shingles", "digest", "digest2"]
     known = signed.where("n_shingles > 0 and id is not null")
     classes = known.groupBy(*same).agg(F.min("id").alias("class"))
-    # Equal sets have equal keys, so any copy's will do.
-    keyed = known.join(classes, same).where("id = class").select("class", F.explode("keys").alias("key")).distinct()
-    first = keyed.groupBy("key").agg(F.min("class").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Equal sets have equal keys, so any copy's will do. Dealt by key once, for the minimum and for the join.
+    keyed = known.join(classes, same).where("id = class").select("class", F.explode("keys").alias("key")).repartition("key")
+    first = keyed.groupBy("key").agg(F.min("class").alias("first"), F.max("class").alias("last")).where("first < last").drop("last")
     near = components(keyed.join(first, "key").where("class != first").select("class", "first"))
     members = near.union(near.select("component", "component").distinct()).toDF("id", "near")
     blocks = comparison_blocks(

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.llm.chunk_dedup import drop_repeated_passages, extended
-from sluice.llm.jaccard_join import jaccard_groups, tree_links
+from sluice.llm.jaccard_join import band_keys, jaccard_groups, tree_links
 from sluice.llm.line_rules import clean_lines
 from sluice.llm.packing import binary_lengths, byte_pair_encoder, pack_binary
 from sluice.llm.site_lines import drop_site_boilerplate
@@ -66,6 +66,17 @@ def test_jaccard_groups_match_all_pairs(docs, texts):
     assert found[86][1] == 3 and found[84][1] == 3
 
 
+def test_only_similar_sets_share_a_band():
+    rng = np.random.default_rng(6)
+    draw = lambda n: rng.integers(0, 1 << 63, n).astype(np.uint64)
+    frame = draw(40)
+    pages = band_keys([np.concatenate([frame, draw(160)]) for _ in range(200)])
+    shared = [np.any(pages[a] == pages[b]) for a in range(200) for b in range(a)]
+    assert np.mean(shared) < 0.01
+    near = [(np.concatenate([both, draw(20)]), np.concatenate([both, draw(20)])) for both in (draw(120) for _ in range(300))]
+    assert all(np.any(band_keys([a, b])[0] == band_keys([a, b])[1]) for a, b in near)
+
+
 def test_tree_links_across_parts():
     rng = np.random.default_rng(1)
     base = np.unique(rng.integers(0, 1 << 60, 200).astype(np.uint64))
