@@ -119,7 +119,7 @@ def split_records(spark: SparkSession, path: str, quoted: bool) -> DataFrame:
         def rows(place, numbers, records, cut) -> pa.RecordBatch:
             n = len(records)
             return pa.RecordBatch.from_arrays(
-                [pa.array([place[0]] * n, pa.string()), pa.array([place[1]] * n, pa.int64()), pa.array(numbers, pa.int64()), pa.array(records, pa.string()), pa.array([cut] * n)],
+                [pa.array([place[0]] * n, pa.string()), pa.array([place[1]] * n, pa.int64()), pa.array(numbers, pa.int64()), pa.array(records, pa.string()), pa.array([cut] * n, pa.bool_())],
                 names,
             )
 
@@ -158,17 +158,24 @@ def split_records(spark: SparkSession, path: str, quoted: bool) -> DataFrame:
     return records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
 
 
-def read_large_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Records of CSV files that share one header, all values text: ``file``, ``row_no`` from 1, and the header's columns.
+def read_large_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Records of CSV files that share one header: ``file``, ``row_no`` from 1, and the header's columns.
 
+    All values are text unless ``schema`` gives the columns in the files' order.
     An empty cell is NULL and a quoted empty one the empty string.
     """
-    header = [c.lstrip("﻿") for c in spark.read.options(**READ_OPTIONS).option("recursiveFileLookup", "true").csv(path).columns]
+    if schema is None:
+        header = spark.read.options(**READ_OPTIONS).option("recursiveFileLookup", "true").csv(path).columns
+        schema = T.StructType([T.StructField(c.lstrip("\ufeff"), T.StringType()) for c in header])
+    elif isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    # Numbered, because names may repeat or need quoting.
+    cells = T.StructType([T.StructField(f"c{k}", f.dataType) for k, f in enumerate(schema)])
     records = split_records(spark, path, quoted=True).where("record_no > 0")
     options = {k: v for k, v in READ_OPTIONS.items() if k != "header"}
-    row = F.from_csv("record", ", ".join(f"c{k} string" for k in range(len(header))), options | {"multiLine": "true", "mode": "FAILFAST", "maxCharsPerColumn": "-1"})
+    row = F.from_csv("record", cells.toDDL(), options | {"multiLine": "true", "mode": "FAILFAST", "maxCharsPerColumn": "-1"})
     read = records.select("file", F.col("record_no").alias("row_no"), row.alias("row")).select("file", "row_no", "row.*")
-    return empty_marks_to_text(read).toDF("file", "row_no", *header)
+    return empty_marks_to_text(read).toDF("file", "row_no", *schema.names)
 
 
 def read_large_json_lines(spark: SparkSession, path: str, fields: tuple[str, ...]) -> DataFrame:
