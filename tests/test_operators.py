@@ -80,6 +80,21 @@ def test_keep_first_and_distinct_null_and_nan(spark):
     assert distinct_rows(distinct_rows(df, ["v", "d"])).count() == 2
 
 
+def test_forward_fill_shuffles_rows_once_and_fills_across_batches(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "3")
+    try:
+        df = spark.range(40).select(F.col("id").alias("k"), F.when(F.col("id") % 11 == 5, F.col("id").cast("string")).alias("a"))
+        filled = forward_fill(df, ["k"], ["a"])
+        # The sort by range is in the kept rows, so the plan on top of them deals no rows anew.
+        assert "RepartitionByExpression" not in filled._jdf.queryExecution().optimizedPlan().toString()
+        got = {r.k: (r.a, r.ord) for r in filled.collect()}
+    finally:
+        spark.conf.set(name, before)
+    assert got == {k: (str((k - 5) // 11 * 11 + 5) if k >= 5 else None, k + 1) for k in range(40)}
+
+
 def test_fill_constants_only_present_columns(spark):
     nan = float("nan")
     df = spark.createDataFrame([(None, "a"), (nan, None)], "height_m double, name string")
