@@ -5,6 +5,10 @@ start of a word, so a text's lattice falls apart into its words' lattices. A
 forward Viterbi pass gives the best score up to every position of a word. With
 these as heuristic, a backward A-star search over the same lattice takes
 segmentations off its queue in exact order, best first.
+
+Few words of a text need that search. For the others the best segmentation and
+the second best score are enough, and one pass with numpy finds these for all
+words of many texts at once.
 """
 
 from __future__ import annotations
@@ -15,8 +19,8 @@ import math
 import os
 import re
 import struct
-from bisect import insort
-from collections.abc import Iterator
+from bisect import bisect_left, insort
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +31,20 @@ from pyspark.sql import functions as F
 from sluice.llm.words import slices, text_bytes
 
 SPACE = "▁"
-# Words whose segmentations a worker remembers in each of two generations.
-REMEMBERED = 100_000
+# Longer words, in characters, are searched one by one.
+LONG_WORD = 40
+# Scores that are closer than this may be of equal segmentations, added up in another order.
+SAME_SCORE = 1e-9
 # The piece of merge r counts as likely as 1 / (r + MERGE_SHIFT), as word frequencies fall with their rank.
 MERGE_SHIFT = 100
 LETTER = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]")
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class PieceLattice:
     """A vocabulary's pieces and scores, and the search over them.
 
@@ -48,16 +59,13 @@ class PieceLattice:
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         self.bytes = {}
-        self.spelling = [b""] * len(model)
         pieces = {}
         for k in range(len(model)):
             piece = model.id_to_piece(k)
             if model.is_byte(k):
                 self.bytes[int(piece[3:5], 16)] = k
-                self.spelling[k] = bytes([int(piece[3:5], 16)])
             elif not (model.is_control(k) or model.is_unknown(k) or model.is_unused(k)):
                 piece = piece.replace(SPACE, " ")
-                self.spelling[k] = piece.encode()
                 if " " not in piece[1:] and "\n" not in piece:
                     pieces[piece] = (k, model.get_score(k))
         # Some vocabularies number their pieces by merge, 0, -1, -2 and on, instead of giving log probabilities.
@@ -68,7 +76,24 @@ class PieceLattice:
         # Every beginning of a piece is in here, so a search knows when to stop.
         self.prefixes = {piece[:n]: None for piece in pieces for n in range(1, len(piece))} | pieces
         marks = [c for c in ".,;:!?" if not any(LETTER.match(a) and b == c for p in pieces for a, b in zip(p, p[1:]))]
-        self.marks = re.compile(f"(?<={LETTER.pattern})[{''.join(marks)}]") if marks else None
+        self.marks = re.compile(f"[{''.join(marks)}](?<={LETTER.pattern}.)") if marks else None
+        self._number_prefixes()
+
+    def _number_prefixes(self) -> None:
+        """The beginnings of pieces as numbered nodes, each reached from a shorter one by a character's number."""
+        number = {prefix: k for k, prefix in enumerate(self.prefixes, 1)} | {"": 0}
+        letters = sorted({prefix[-1] for prefix in self.prefixes})
+        # Characters that are in no piece, those past the end of the table among them, have the number 0.
+        self.letters = np.zeros(ord(letters[-1]) + 2, np.int64)
+        self.letters[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
+        self.width = len(letters) + 1
+        steps = np.array([number[prefix[:-1]] * self.width + self.letters[ord(prefix[-1])] for prefix in self.prefixes])
+        order = np.argsort(steps)
+        self.steps, self.nodes = np.append(steps[order], -1), np.append(order + 1, 0)
+        self.node_piece = np.array([-1] + [found[0] if found else -1 for found in self.prefixes.values()], np.int32)
+        self.node_score = np.array([0.0] + [found[1] if found else 0.0 for found in self.prefixes.values()])
+        self.node_size = np.array([1] + [len(prefix) for prefix in self.prefixes])
+        self.first_nodes = np.array([0] + [number[letter] if letter in number else 0 for letter in letters])
 
     def words(self, text: str) -> list[str]:
         """Cut a text, with a space before it, where no piece can cross.
@@ -134,40 +159,88 @@ class PieceLattice:
                 insort(queue, (total, pushed, start, score, (ids, path)))
         return out
 
+    def best_two(self, words: Iterable[str]) -> dict[str, tuple[float, bytes, float]]:
+        """For each word the best score, its packed ids, and how much worse the second best is.
 
-def packed(ids: list[int]) -> bytes:
-    """Ids as little-endian unsigned 32-bit numbers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+        All words are cut at once, from their ends to their starts. Words that
+        are long, have equal best segmentations or need bytes are searched alone.
+        """
+        words = sorted(filter(None, words), key=len, reverse=True)
+        n_long = bisect_left(words, -LONG_WORD, key=lambda w: -len(w))
+        alone, words, out = words[:n_long], words[n_long:], {"": (0.0, b"", float("inf"))}
+        if words:
+            sizes = np.array([len(w) for w in words])
+            last = np.cumsum(sizes + 1) - 1
+            first = last - sizes
+            codes = np.frombuffer(("\n".join(words) + "\n").encode("utf-32-le"), "<u4")
+            letters = self.letters[np.minimum(codes, len(self.letters) - 1)]
+            letters[last] = 0
+            # For each place in a word: the two best scores from there to its end, and the node of the best one's next piece.
+            best, second, chosen = np.zeros(len(codes)), np.full(len(codes), -np.inf), np.zeros(len(codes), np.int64)
+            for at in range(sizes[0] - 1, -1, -1):
+                here = first[: np.searchsorted(-sizes, -at)] + at
+                node = self.first_nodes[letters[here]]
+                whole = self.node_piece[node] >= 0
+                best[here] = np.where(whole, self.node_score[node], self.unknown) + best[here + 1]
+                second[here] = np.where(whole, self.node_score[node], self.unknown) + second[here + 1]
+                chosen[here] = np.where(whole, node, 0)
+                now, node, size = here[node > 0], node[node > 0], 1
+                while len(now):
+                    step = node * self.width + letters[now + size]
+                    found = np.searchsorted(self.steps[:-1], step)
+                    known = np.flatnonzero(self.steps[found] == step)
+                    now, node, size = now[known], self.nodes[found[known]], size + 1
+                    whole = np.flatnonzero(self.node_piece[node] >= 0)
+                    start, piece = now[whole], node[whole]
+                    score, old = self.node_score[piece], best[start]
+                    new = score + best[start + size]
+                    second[start] = np.maximum(np.minimum(new, old), np.maximum(second[start], score + second[start + size]))
+                    best[start] = np.maximum(new, old)
+                    chosen[start] = np.where(new > old, piece, chosen[start])
+            used, now = np.zeros(len(codes), bool), first
+            used[last] = True
+            while len(now):
+                used[now] = True
+                now = now + self.node_size[chosen[now]]
+                now = now[~used[now]]
+            used[last] = False
+            places = np.flatnonzero(used)
+            ids, cuts = self.node_piece[chosen[places]], np.searchsorted(places, first)
+            loss = best[first] - second[first]
+            unsure = (loss < SAME_SCORE) | np.logical_or.reduceat(ids < 0, cuts)
+            data, cuts = ids.astype("<u4").tobytes(), [*(4 * cuts).tolist(), 4 * len(ids)]
+            found = zip(best[first].tolist(), map(data.__getitem__, map(slice, cuts, cuts[1:])), loss.tolist())
+            out.update(zip(words, found))
+            alone += [words[k] for k in np.flatnonzero(unsure)]
+        for word in alone:
+            (score, ids), *other = self.segmentations(word, 2)
+            out[word] = (score, packed(ids), score - other[0][0] if other else float("inf"))
+        return out
 
 
 class TextSegmenter:
-    """The n best segmentations of whole texts, with a bounded memory for words.
-
-    When a generation of words is full, the one before it is forgotten, but for
-    the words that were met again meanwhile.
-    """
+    """The n best segmentations of whole texts. The words of one call are remembered up to the end of the next."""
 
     def __init__(self, lattice: PieceLattice, n: int):
-        self.lattice, self.n, self.known, self.older = lattice, n, {}, {}
-
-    def _word(self, word: str) -> tuple[float, bytes, float]:
-        """Best score, its ids, and how much worse the second best is."""
-        if (out := self.older.get(word)) is None:
-            (score, ids), *second = self.lattice.segmentations(word, 2)
-            out = (score, packed(ids), score - second[0][0] if second else float("inf"))
-        self.known[word] = out
-        return out
+        self.lattice, self.n, self.known = lattice, n, {}
 
     def __call__(self, text: str) -> list[tuple[float, bytes]]:
         """(score, packed ids) of each segmentation, best first."""
-        if len(self.known) > REMEMBERED:
-            self.known, self.older = {}, self.known
-        words, known = self.lattice.words(text), self.known.get
-        scores, parts, losses = zip(*[known(w) or self._word(w) for w in words])
+        return next(self.each([text]))
+
+    def each(self, texts: list[str]) -> Iterator[list[tuple[float, bytes]]]:
+        """The segmentations of each text in turn; words that the texts share are cut once."""
+        texts = [self.lattice.words(text) for text in texts]
+        words, known = set().union(*texts), self.known
+        self.known = known = {w: known[w] for w in words & known.keys()} | self.lattice.best_two(words - known.keys())
+        for words in texts:
+            yield self._combined(words, *zip(*map(known.__getitem__, words)))
+
+    def _combined(self, words: list[str], scores, parts, losses) -> list[tuple[float, bytes]]:
         total = sum(scores)
         # The n best differ from the best only in the n - 1 words that lose least by it.
         combined = [(0.0, ())]
-        for k in heapq.nsmallest(self.n - 1, range(len(words)), losses.__getitem__):
+        for k in np.argsort(losses, kind="stable")[: self.n - 1].tolist():
             if losses[k] == float("inf"):
                 break
             options = [(s - scores[k], ids) for s, ids in self.lattice.segmentations(words[k], self.n)]
@@ -193,10 +266,25 @@ def piece_lattice(model_file: str) -> PieceLattice:
 
 @functools.cache
 def text_segmenter(model_file: str, n: int) -> TextSegmenter:
-    """One for each worker process, which keeps its memory from task to task."""
     return TextSegmenter(piece_lattice(model_file), n)
 
 
+@functools.cache
+def piece_spelling(model_file: str) -> pa.Array:
+    """The bytes that each piece stands for; none for control pieces."""
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    spelling = [b""] * len(model)
+    for k in range(len(model)):
+        piece = model.id_to_piece(k)
+        if model.is_byte(k):
+            spelling[k] = bytes([int(piece[3:5], 16)])
+        elif not (model.is_control(k) or model.is_unknown(k) or model.is_unused(k)):
+            spelling[k] = piece.replace(SPACE, " ").encode()
+    return pa.array(spelling, pa.binary())
+
+
 def _model_file(model_file: str | None) -> str:
     return model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -217,7 +305,7 @@ def encode_nbest(docs: DataFrame, n: int = 3, model_file: str | None = None, row
         segment = text_segmenter(model_file, n)
         for whole in batches:
             for batch in slices(whole, "text"):
-                found = [segment(t or "") for t in batch.column("text").to_pylist()]
+                found = list(segment.each([t or "" for t in batch.column("text").to_pylist()]))
                 rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
                 ids = pa.array([ids for f in found for _, ids in f], pa.binary())
                 yield pa.RecordBatch.from_arrays(
@@ -241,17 +329,17 @@ def decode_pieces(ids: Column, model_file: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        spelling = pa.array(piece_lattice(model_file).spelling, pa.binary())
-        texts = []
+        spelling = piece_spelling(model_file)
+        # All texts grow in one buffer, as a copy of them would take a worker much memory.
+        texts, ends = bytearray(), [0]
         for batch in slices(pa.RecordBatch.from_arrays([rows], ["ids"]), "ids"):
             data, places = text_bytes(batch.column("ids"))
-            pieces = spelling.take(pa.array(np.frombuffer(data.tobytes(), "<u4")))
-            spelt = pc.binary_join(pa.ListArray.from_arrays((places // 4).astype(np.int32), pieces), b"")
-            # Without the space that stands before every text.
-            texts += [
-                new[1:].decode("utf-8", "replace") if valid else None
-                for valid, new in zip(batch.column("ids").is_valid().to_pylist(), spelt.to_pylist())
-            ]
-        return pa.array(texts, pa.string())
+            pieces = spelling.take(pa.array(np.frombuffer(data, "<u4")))
+            for spelt in pc.binary_join(pa.ListArray.from_arrays((places // 4).astype(np.int32), pieces), b"").to_pylist():
+                # Without the space that stands before every text.
+                texts += spelt[1:].decode("utf-8", "replace").encode()
+                ends.append(len(texts))
+        valid = rows.is_valid().cast(pa.int8()).cast(pa.bool_()).buffers()[1]
+        return pa.StringArray.from_buffers(len(rows), pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(texts), valid)
 
     return decode(ids)

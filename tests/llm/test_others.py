@@ -109,6 +109,22 @@ def test_nbest_segmentations(spark):
     assert {r.doc_id for r in rows} == set(texts) and all(r.text == (texts[r.doc_id] or "") for r in rows)
 
 
+def test_words_are_cut_together_as_they_are_alone():
+    lattice = piece_lattice(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    words = {"", " ", " the", " international", "aaaaa", " ababab", "\n", " a\0b", " 日本x", " é🎉", " zq" * 9, "x" * 200}
+    for word, (score, ids, loss) in lattice.best_two(words).items():
+        (best, pieces), *other = lattice.segmentations(word, 2)
+        assert np.isclose(score, best) and ids == np.array(pieces, "<u4").tobytes()
+        assert np.isclose(loss, best - other[0][0]) if other else loss == float("inf")
+
+
+def test_segmenter_forgets_words_that_later_texts_lack():
+    segment = TextSegmenter(piece_lattice(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")), 2)
+    for k in range(5):
+        assert len(list(segment.each([f"the w{k}a w{k}b", f"of w{k}c"]))) == 2
+    assert set(segment.known) - {""} == {" the", " of", " w4a", " w4b", " w4c"}
+
+
 def test_best_segmentation_has_about_as_many_pieces_as_the_model_gives():
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
