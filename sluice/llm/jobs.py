@@ -88,10 +88,10 @@ def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three best segmentations of every document, with checksums of the pieces and of the text they spell."""
-    found = encode_nbest(table(spark, tables_dir, "documents"), n=3)
+    found = encode_nbest(table(spark, tables_dir, "documents"), n=3, also={"decoded": decode_pieces})
     return found.select(
         "doc_id", "rank", "score", "n_pieces", F.crc32("ids").alias("ids_crc32"),
-        F.crc32(decode_pieces(F.col("ids")).cast("binary")).alias("text_crc32"),
+        F.crc32(F.col("decoded").cast("binary")).alias("text_crc32"),
     )
 
 

@@ -20,7 +20,7 @@ import os
 import re
 import struct
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -289,7 +289,8 @@ def _model_file(model_file: str | None) -> str:
     return model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode_nbest(docs: DataFrame, n: int = 3, model_file: str | None = None, row_id: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_nbest(docs: DataFrame, n: int = 3, model_file: str | None = None, row_id: str = "doc_id", text: str = "text",
+                 also: dict[str, Callable[[pa.Array, str], pa.Array]] | None = None) -> DataFrame:
     """The ``n`` best segmentations of every whole text.
 
     ``model_file`` (default: ``piece_bpe_32k.model`` in the folder
@@ -298,8 +299,12 @@ def encode_nbest(docs: DataFrame, n: int = 3, model_file: str | None = None, row
     little-endian unsigned 32-bit numbers. A text with fewer segmentations has
     fewer rows. Null and empty texts are a single space piece, which stands
     before every text. Ids may be null or repeat; no other column is read.
+
+    ``also`` names further text columns and the functions that make them of
+    ``ids`` and the model file, as in ``{"decoded": decode_pieces}``. They run
+    in the same pass, so the ids aren't sent to a second Python worker.
     """
-    model_file = _model_file(model_file)
+    model_file, also = _model_file(model_file), also or {}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = text_segmenter(model_file, n)
@@ -314,32 +319,43 @@ def encode_nbest(docs: DataFrame, n: int = 3, model_file: str | None = None, row
                         pa.array([k + 1 for f in found for k in range(len(f))], pa.int32()),
                         pa.array([score for f in found for score, _ in f], pa.float64()),
                         ids,
+                        *[make(ids, model_file) for make in also.values()],
                     ],
-                    ["id", "rank", "score", "ids"],
+                    ["id", "rank", "score", "ids", *also],
                 )
 
     rows = docs.select(F.col(row_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    found = rows.mapInArrow(encode, "id long, rank int, score double, ids binary")
-    return found.select(F.col("id").alias(row_id), "rank", "score", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), "ids")
+    found = rows.mapInArrow(encode, ", ".join(["id long, rank int, score double, ids binary", *[f"`{name}` string" for name in also]]))
+    n_pieces = (F.octet_length("ids") / 4).cast("long").alias("n_pieces")
+    return found.select(F.col("id").alias(row_id), "rank", "score", n_pieces, "ids", *also)
+
 
+def decode_pieces(ids: Column | pa.Array, model_file: str | None = None) -> Column | pa.Array:
+    """The text that each row of piece ids (as ``encode_nbest`` returns them) spells; null for null.
 
-def decode_pieces(ids: Column, model_file: str | None = None) -> Column:
-    """The text that a row of piece ids (as ``encode_nbest`` returns them) spells; null for null."""
+    A column gives a column, and an Arrow array, inside a task, an array.
+    """
     model_file = _model_file(model_file)
+    if isinstance(ids, pa.Array):
+        return _spelt(ids, model_file)
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        spelling = piece_spelling(model_file)
-        # All texts grow in one buffer, as a copy of them would take a worker much memory.
-        texts, ends = bytearray(), [0]
-        for batch in slices(pa.RecordBatch.from_arrays([rows], ["ids"]), "ids"):
-            data, places = text_bytes(batch.column("ids"))
-            pieces = spelling.take(pa.array(np.frombuffer(data, "<u4")))
-            for spelt in pc.binary_join(pa.ListArray.from_arrays((places // 4).astype(np.int32), pieces), b"").to_pylist():
-                # Without the space that stands before every text.
-                texts += spelt[1:].decode("utf-8", "replace").encode()
-                ends.append(len(texts))
-        valid = rows.is_valid().cast(pa.int8()).cast(pa.bool_()).buffers()[1]
-        return pa.StringArray.from_buffers(len(rows), pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(texts), valid)
+        return _spelt(rows, model_file)
 
     return decode(ids)
+
+
+def _spelt(rows: pa.Array, model_file: str) -> pa.Array:
+    spelling = piece_spelling(model_file)
+    # All texts grow in one buffer, as a copy of them would take a worker much memory.
+    texts, ends = bytearray(), [0]
+    for batch in slices(pa.RecordBatch.from_arrays([rows], ["ids"]), "ids"):
+        data, places = text_bytes(batch.column("ids"))
+        pieces = spelling.take(pa.array(np.frombuffer(data, "<u4")))
+        for spelt in pc.binary_join(pa.ListArray.from_arrays((places // 4).astype(np.int32), pieces), b"").to_pylist():
+            # Without the space that stands before every text.
+            texts += spelt[1:].decode("utf-8", "replace").encode()
+            ends.append(len(texts))
+    valid = rows.is_valid().cast(pa.int8()).cast(pa.bool_()).buffers()[1]
+    return pa.StringArray.from_buffers(len(rows), pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(texts), valid)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from sluice.llm.host_reputation import judge_pages
+from sluice.llm.jobs import segment_documents
 from sluice.llm.nbest_pieces import TextSegmenter, decode_pieces, encode_nbest, piece_lattice
 from sluice.llm.reply_trees import chat_digests, format_branches, read_loss_text, read_turns
 from sluice.llm.vector_links import link_vectors, near_blocks
@@ -109,6 +111,16 @@ def test_nbest_segmentations(spark):
     assert {r.doc_id for r in rows} == set(texts) and all(r.text == (texts[r.doc_id] or "") for r in rows)
 
 
+def test_pieces_are_decoded_in_the_pass_that_finds_them(spark, tmp_path):
+    texts = [(1, "the one, thereon.\nof  us"), (2, None), (3, "é 🎉"), (None, "again"), (None, "again")]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = segment_documents(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "EvalPython" not in plan
+    want = {(k, zlib.crc32((text or "").encode())) for k, text in texts}
+    assert {(r.doc_id, r.text_crc32) for r in found.collect()} == want
+
+
 def test_words_are_cut_together_as_they_are_alone():
     lattice = piece_lattice(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     words = {"", " ", " the", " international", "aaaaa", " ababab", "\n", " a\0b", " 日本x", " é🎉", " zq" * 9, "x" * 200}
