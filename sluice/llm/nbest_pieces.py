@@ -33,6 +33,8 @@ from sluice.llm.words import slices, text_bytes
 SPACE = "▁"
 # Longer words, in characters, are searched one by one.
 LONG_WORD = 40
+# Bytes of text whose words are cut at once. The more there are, the fewer words are cut again later.
+CUT_BYTES = 1 << 22
 # Scores that are closer than this may be of equal segmentations, added up in another order.
 SAME_SCORE = 1e-9
 # The piece of merge r counts as likely as 1 / (r + MERGE_SHIFT), as word frequencies fall with their rank.
@@ -309,7 +311,7 @@ def encode_nbest(docs: DataFrame, n: int = 3, model_file: str | None = None, row
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = text_segmenter(model_file, n)
         for whole in batches:
-            for batch in slices(whole, "text"):
+            for batch in slices(whole, "text", CUT_BYTES):
                 found = list(segment.each([t or "" for t in batch.column("text").to_pylist()]))
                 rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
                 ids = pa.array([ids for f in found for _, ids in f], pa.binary())
