@@ -7,7 +7,8 @@ twice. The first pass leaves one row for each range: how many records begin in
 it and whether it ends inside a quoted value, both for a range that starts
 outside and for one that starts inside. Put together in file order, these rows
 tell the second pass where each range starts, and it numbers and joins the lines
-of its own range. Only records that reach over a cut are shuffled.
+of its own range. Only records that reach over a cut are shuffled; the ranges that
+hold their parts are read once more, if there are any.
 """
 
 from __future__ import annotations
@@ -106,12 +107,13 @@ def split_records(spark: SparkSession, path: str, quoted: bool) -> DataFrame:
     def chain(ranges: pd.DataFrame) -> pd.DataFrame:
         ranges, inside, count, out = ranges.sort_values("start"), False, 0, []
         for r in ranges.itertuples():
-            out.append((r.file, r.start, inside, count))
-            count, inside = count + (r.n_in if inside else r.n_out), r.open_in if inside else r.open_out
-        return pd.DataFrame(out, columns=[*_RANGE, "inside", "first_no"])
+            after = r.open_in if inside else r.open_out
+            out.append((r.file, r.start, inside, count, inside or after))
+            count, inside = count + (r.n_in if inside else r.n_out), after
+        return pd.DataFrame(out, columns=[*_RANGE, "inside", "first_no", "has_cut"])
 
     surveyed = lines.mapInArrow(survey, "file string, start long, n_out long, open_out boolean, n_in long, open_in boolean")
-    starts = surveyed.groupBy("file").applyInPandas(chain, "file string, start long, inside boolean, first_no long")
+    starts = surveyed.groupBy("file").applyInPandas(chain, "file string, start long, inside boolean, first_no long, has_cut boolean")
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["file", "start", "record_no", "record", "cut"]
@@ -149,12 +151,15 @@ def split_records(spark: SparkSession, path: str, quoted: bool) -> DataFrame:
         if held:
             yield rows(place, [count - 1], ["\n".join(held)], cut or inside)
 
-    # One row for each range, so the table of starts stays small; a shuffle would mix up the lines.
-    placed = lines.join(F.broadcast(starts), _RANGE)
-    pieces = placed.mapInArrow(number, "file string, start long, record_no long, record string, cut boolean")
-    joined = pieces.where("cut").groupBy("file", "record_no").agg(F.sort_array(F.collect_list(F.struct("start", "record"))).alias("parts"))
+    def pieces(ranges: DataFrame) -> DataFrame:
+        # One row for each range, so the table of starts stays small; a shuffle would mix up the lines.
+        placed = lines.join(F.broadcast(ranges.drop("has_cut")), _RANGE)
+        return placed.mapInArrow(number, "file string, start long, record_no long, record string, cut boolean")
+
+    # Where no record reaches over a cut, Spark finds no range to join and leaves this scan out.
+    joined = pieces(starts.where("has_cut")).where("cut").groupBy("file", "record_no").agg(F.sort_array(F.collect_list(F.struct("start", "record"))).alias("parts"))
     whole = joined.select("file", "record_no", F.array_join("parts.record", "\n").alias("record"))
-    records = pieces.where("NOT cut").select("file", "record_no", "record").union(whole)
+    records = pieces(starts).where("NOT cut").select("file", "record_no", "record").union(whole)
     return records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
 
 

@@ -47,6 +47,22 @@ def test_csv_records_at_any_range_size(spark, range_size, scratch_dir):
     assert [tuple(r)[1:] for r in read_large_csv(spark, path).orderBy("row_no").collect()] == [(k, *r) for k, r in enumerate(rows, 1)]
 
 
+def bytes_read(spark, df):
+    """What collecting ``df`` reads from the local disk."""
+    files = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+    before = files.getLong("bytesRead")
+    df.collect()
+    return files.getLong("bytesRead") - before
+
+
+def test_only_records_over_a_cut_need_a_third_scan(spark, range_size, scratch_dir):
+    path = os.path.join(scratch_dir, "large.csv")
+    with open(path, "w") as out:
+        out.writelines(f'{k},"x, y"\n' for k in range(2000))
+    once = bytes_read(spark, spark.read.text(path))
+    assert bytes_read(spark, split_records(spark, path, quoted=True)) < 2.5 * once
+
+
 def test_lines_end_inside_as_a_csv_reader_sees_it():
     for line in ('a,"b', 'a,"b"', '"a""', '"a""",b', "5'9\",b", 'x" ,"', '"","', '","'):
         # A reader that is still inside a value takes the next line into it.
