@@ -165,6 +165,28 @@ def test_cleaning_impact_adds_up(spark, tables):
     assert impact.where("records < kept OR missing < filled OR filled < from_other_file").isEmpty()
 
 
+def test_cleaning_impact_of_gaps_copies_and_empty_files(spark, scratch_dir):
+    fields = "source_file string, line_no long, name string, height_in double, weight_lb double, home_city string, member_code string, height_m double, recorded_at timestamp, notes string"
+    ada, gap = ("Ada", None, None, "", None, 1.7, None, "text"), (None,) * 8
+    rows = [("a", 1, *ada), ("a", 1, *ada), ("a", 2, *gap), ("b", 1, None, float("nan"), 99.0, None, None, None, None, None), ("b", 2, *ada), ("c", 1, *gap)]
+    spark.createDataFrame(rows, fields).coalesce(1).write.parquet(os.path.join(scratch_dir, "people_records.parquet"))
+    impact = record_jobs.cleaning_impact(spark, scratch_dir)
+    found = {(r.source_file, r.column_name): tuple(r)[2:] for r in impact.collect()}
+    # Records, kept, missing, filled, filled from another file.
+    assert len(found) == 27
+    assert [found[f, "name"] for f in "abc"] == [(2, 2, 1, 1, 0), (2, 1, 1, 1, 1), (1, 0, 0, 0, 0)]
+    assert [found[f, "home_city"] for f in "abc"] == [(2, 2, 1, 1, 0), (2, 1, 1, 1, 1), (1, 0, 0, 0, 0)]
+    assert [found[f, "height_m"] for f in "abc"] == [(2, 2, 2, 0, 0), (2, 1, 1, 0, 0), (1, 0, 0, 0, 0)]
+    assert [found[f, "weight_kg"] for f in "abc"] == [(2, 2, 2, 0, 0), (2, 1, 0, 0, 0), (1, 0, 0, 0, 0)]
+
+
+def test_cleaning_impact_stores_neither_texts_nor_origins(spark, tables):
+    plan = record_jobs.cleaning_impact(spark, tables)._jdf.queryExecution().withCachedData()
+    stored = [plan.collectLeaves().apply(k) for k in range(plan.collectLeaves().size())]
+    stored = [leaf.schema().toDDL() for leaf in stored if leaf.nodeName() == "InMemoryRelation"]
+    assert stored and all("notes BOOLEAN" in s and "origin_" not in s for s in stored)
+
+
 def test_schema_periods(spark, tables):
     landed = {o.file_key: o.landed_at for o in spark.read.parquet(os.path.join(tables, "landing_files.parquet")).collect()}
     fields = {}

@@ -68,6 +68,14 @@ def test_forward_fill_leading_and_all_null(spark):
     assert got == [(1, None, None), (2, 1.0, None), (3, 1.0, None)]
 
 
+def test_forward_fill_of_derived_columns(spark):
+    df = spark.createDataFrame([(1, None), (2, True), (3, None), (4, True), (5, None)], "k long, has boolean")
+    filled = forward_fill(df, ["k"], ["last"], derived={"last": F.when(F.col("has"), F.col("k"))})
+    assert sorted(tuple(r) for r in filled.select("k", "has", "last").collect()) == [
+        (1, None, None), (2, True, 2), (3, None, 2), (4, True, 4), (5, None, 4),
+    ]
+
+
 def test_keep_first_and_distinct_null_and_nan(spark):
     nan = float("nan")
     df = spark.createDataFrame(
