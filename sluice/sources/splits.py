@@ -8,7 +8,8 @@ it and whether it ends inside a quoted value, both for a range that starts
 outside and for one that starts inside. Put together in file order, these rows
 tell the second pass where each range starts, and it numbers and joins the lines
 of its own range. Only records that reach over a cut are shuffled; the ranges that
-hold their parts are read once more, if there are any.
+hold their parts are read once more, if there are any. A line of JSON Lines is a
+record by itself, so there Spark's own functions count and number the lines.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,11 +64,9 @@ def _inside_before(lines: pa.Array, inside: bool) -> tuple[np.ndarray, bool]:
     return before, inside
 
 
-def _begins(lines: pa.Array, inside: bool, quoted: bool) -> tuple[np.ndarray, np.ndarray, bool]:
+def _begins(lines: pa.Array, inside: bool) -> tuple[np.ndarray, np.ndarray, bool]:
     """Which lines begin a record, which continue one, and whether the last leaves one open. Blank lines do neither."""
-    blank = pc.equal(pc.utf8_trim(lines, " \t\r") if not quoted else pc.utf8_rtrim(lines, "\r"), "").to_numpy(zero_copy_only=False)
-    if not quoted:
-        return ~blank, np.zeros(len(lines), bool), False
+    blank = pc.equal(pc.utf8_rtrim(lines, "\r"), "").to_numpy(zero_copy_only=False)
     before, inside = _inside_before(lines, inside)
     return ~before & ~blank, before, inside
 
@@ -82,6 +81,20 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, i
             yield (piece.column("file")[0].as_py(), piece.column("start")[0].as_py()), piece
 
 
+def _without_return(records: DataFrame) -> DataFrame:
+    return records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+
+
+def _numbered_lines(lines: DataFrame) -> DataFrame:
+    """Lines that aren't blank, each a record. Ids rise in a range; the lines of earlier ranges turn them into numbers from 0."""
+    lines = lines.where(F.btrim("value", F.lit(" \t\r")) != "").withColumn("id", F.monotonically_increasing_id())
+    ranges = lines.groupBy(*_RANGE).agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.select(*_RANGE, "first_id", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first_no"))
+    placed = lines.join(F.broadcast(starts), _RANGE)
+    return placed.select("file", (F.col("id") - F.col("first_id") + F.col("first_no")).alias("record_no"), F.col("value").alias("record"))
+
+
 def split_records(spark: SparkSession, path: str, quoted: bool) -> DataFrame:
     """The records of the text files at ``path``: ``file`` (its full path), ``record_no`` from 0, and ``record``.
 
@@ -91,6 +104,8 @@ def split_records(spark: SparkSession, path: str, quoted: bool) -> DataFrame:
     """
     lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
     lines = lines.select(decode_path(F.col("_metadata.file_path")).alias("file"), F.col("_metadata.file_block_start").alias("start"), "value")
+    if not quoted:
+        return _without_return(_numbered_lines(lines))
 
     def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranges: dict[tuple[str, int], list[list]] = {}
@@ -98,7 +113,7 @@ def split_records(spark: SparkSession, path: str, quoted: bool) -> DataFrame:
             # For a start outside and inside a quoted value: records begun, and whether one is open.
             cases = ranges.setdefault(place, [[0, False], [0, True]])
             for case in cases:
-                new, _, case[1] = _begins(piece.column("value"), case[1], quoted)
+                new, _, case[1] = _begins(piece.column("value"), case[1])
                 case[0] += int(new.sum())
         rows = [(*place, *outside, *inside) for place, (outside, inside) in ranges.items()]
         if rows:
@@ -134,7 +149,7 @@ def split_records(spark: SparkSession, path: str, quoted: bool) -> DataFrame:
                 place, count, inside = now, piece.column("first_no")[0].as_py(), piece.column("inside")[0].as_py()
                 held, cut = [], inside
             lines = piece.column("value")
-            new, more, inside = _begins(lines, inside, quoted)
+            new, more, inside = _begins(lines, inside)
             texts = lines.to_pylist()
             begun = np.flatnonzero(new)
             end = begun[0] if len(begun) else len(texts)
@@ -160,7 +175,7 @@ def split_records(spark: SparkSession, path: str, quoted: bool) -> DataFrame:
     joined = pieces(starts.where("has_cut")).where("cut").groupBy("file", "record_no").agg(F.sort_array(F.collect_list(F.struct("start", "record"))).alias("parts"))
     whole = joined.select("file", "record_no", F.array_join("parts.record", "\n").alias("record"))
     records = pieces(starts).where("NOT cut").select("file", "record_no", "record").union(whole)
-    return records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+    return _without_return(records)
 
 
 def read_large_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:

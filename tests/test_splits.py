@@ -80,6 +80,17 @@ def test_json_lines_at_any_range_size(spark, range_size, scratch_dir):
     assert [tuple(r)[1:] for r in got] == [(k, r["name"], str(r["n"]), None) for k, r in enumerate(rows, 1)]
 
 
+def test_json_lines_are_numbered_for_each_file_without_python(spark, range_size, scratch_dir):
+    for name, size in (("a b.json", 90), ("b.json", 7), ("c.json", 300)):
+        with open(os.path.join(scratch_dir, name), "w") as out:
+            out.writelines(f'{{"n": {k}}}\n' + "\n" * (k % 3) for k in range(1, size + 1))
+    open(os.path.join(scratch_dir, "empty.json"), "w").close()
+    records = read_large_json_lines(spark, scratch_dir, ("n",))
+    assert "MapInArrow" not in records._jdf.queryExecution().executedPlan().toString()
+    rows = sorted((os.path.basename(r.file), r.row_no, int(r.n)) for r in records.collect())
+    assert rows == [(name, k, k) for name, size in (("a b.json", 90), ("b.json", 7), ("c.json", 300)) for k in range(1, size + 1)]
+
+
 def test_history_is_cleaned_across_its_files(spark, scratch_dir):
     files = {
         "one.csv": 'Name,Height In,notes\nAda,70,"two\nlines"\nAda,70,"two\nlines"\n,NaN,\n',
